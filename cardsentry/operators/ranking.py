@@ -95,7 +95,7 @@ def values_at_ranks(
     group_cols = list(group_cols)
     if not group_cols:
         raise ValueError("values_at_ranks needs a group column; add a constant one for a global rank")
-    d = df.select(*group_cols, F.col(value_col).alias("_v")).withColumn(_B, bucket)
+    d = df.withColumn(_B, bucket).select(*group_cols, F.col(value_col).alias("_v"), _B)
     offsets = bucket_offsets(d, group_cols)
     placed = _null_safe_join(targets, offsets, group_cols).where(
         (F.col("k") > F.col("_offset")) & (F.col("k") <= F.col("_offset") + F.col("_n"))

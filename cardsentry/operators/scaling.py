@@ -44,6 +44,27 @@ def _exact_q_rank_col(q: str, n: str) -> Column:
     return F.greatest(F.ceil(qn), F.lit(1)).cast("bigint")
 
 
+def lower_quantiles(
+    df: DataFrame, column: str, qs: Sequence[float], group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Exact lower q-quantiles of ``column`` per group, as rows (group, q, n, value).
+
+    The q-quantile is the value at ascending rank ceil(q * n).  Null values
+    are ignored; NaN is ordered above +Infinity, as in Spark.  Groups with no
+    values give no rows.
+    """
+    d, groups = _with_group(df.where(F.col(column).isNotNull()), group_cols)
+    sizes = d.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    targets = sizes.select(
+        *groups,
+        "n",
+        F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("target"),
+    ).withColumn("k", _exact_q_rank_col("target", "n"))
+    found = values_at_ranks(d, column, groups, order_key(column), targets.drop("n"))
+    out = found.join(targets.select(*groups, "target", "n"), [*groups, "target"])
+    return out.select(*group_cols, F.col("target").alias("q"), "n", "value")
+
+
 def interpolated_quantiles(
     df: DataFrame, column: str, qs: Sequence[float], group_cols: Sequence[str] = ()
 ) -> DataFrame:
@@ -52,7 +73,7 @@ def interpolated_quantiles(
     sizes = d.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     per_q = sizes.select(
         *groups, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")
-    ).withColumn("_pos", (F.col("n") - F.lit(1)).cast("double") * F.col("q"))
+    ).withColumn("_pos", F.col("q").cast("decimal(20,10)") * (F.col("n") - F.lit(1)).cast("decimal(28,0)"))
     per_q = per_q.withColumn("_lo", F.floor("_pos").cast("bigint") + F.lit(1)).withColumn(
         "_hi", F.least(F.col("_lo") + F.lit(1), F.col("n"))
     )
@@ -72,7 +93,7 @@ def interpolated_quantiles(
     hi = found.where(F.col("target").endswith(":hi")).select(
         *groups, F.split("target", ":")[0].cast("double").alias("q"), F.col("value").alias("_vhi")
     )
-    frac = F.col("_pos") - F.floor("_pos")
+    frac = (F.col("_pos") - F.floor("_pos")).cast("double")
     value = F.when(frac == F.lit(0.0), F.col("_vlo")).otherwise(
         F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
     )
