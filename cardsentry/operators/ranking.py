@@ -14,7 +14,7 @@ the fold of holdout scores) is a group of its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,42 +78,42 @@ def rank_within(
     ).drop(_B, "_offset", "_local")
 
 
+RankFn = Callable[[Column], Column]
+
+
 def values_at_ranks(
     df: DataFrame,
     value_col: str,
     group_cols: Sequence[str],
     bucket: Column,
-    targets: DataFrame,
+    ranks: dict[str, RankFn],
 ) -> DataFrame:
-    """The value at given 1-based ascending ranks, per group.
-
-    ``targets`` has ``group_cols``, a label column ``target`` and a rank
-    ``k``, usually built from the group sizes by :func:`group_sizes`.  Only
-    rows in buckets that hold a target rank are sorted.  Returns
-    ``group_cols``, ``target``, ``k`` and ``value``.
+    """Values at chosen 1-based ascending ranks, per group.
+
+    ``ranks`` maps a label to a function of the group's row count giving the
+    wanted rank (for example ``ceil(0.25 * n)``).  The bucket table carries
+    each group's size, so the wanted ranks are placed into buckets without a
+    join; only rows in those buckets are sorted.  Returns ``group_cols``,
+    ``target`` (the label), ``n`` and ``value``; a group with no rows has no
+    output.
     """
     group_cols = list(group_cols)
-    if not group_cols:
-        raise ValueError("values_at_ranks needs a group column; add a constant one for a global rank")
     d = df.withColumn(_B, bucket).select(*group_cols, F.col(value_col).alias("_v"), _B)
     offsets = bucket_offsets(d, group_cols)
-    placed = _null_safe_join(targets, offsets, group_cols).where(
-        (F.col("k") > F.col("_offset")) & (F.col("k") <= F.col("_offset") + F.col("_n"))
-    ).select(*group_cols, "target", "k", _B, (F.col("k") - F.col("_offset")).alias("_local"))
-    wanted = placed.select(*group_cols, _B).distinct()
-    rows = _null_safe_join(d, wanted, [*group_cols, _B], "left_semi")
+    n = F.col("_group_rows")
+    wanted = F.array(*[F.struct(F.lit(label).alias("target"), fn(n).alias("k")) for label, fn in ranks.items()])
+    placed = (
+        offsets.select(*group_cols, _B, "_n", "_offset", "_group_rows", F.explode(wanted).alias("_t"))
+        .select(*group_cols, _B, "_n", "_offset", "_group_rows", "_t.target", "_t.k")
+        .where((F.col("k") > F.col("_offset")) & (F.col("k") <= F.col("_offset") + F.col("_n")))
+        .select(*group_cols, _B, "target", "_group_rows", (F.col("k") - F.col("_offset")).alias("_local"))
+    )
+    rows = _null_safe_join(d, placed.select(*group_cols, _B).distinct(), [*group_cols, _B], "left_semi")
     local = rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, _B).orderBy("_v"))
+        "_local", F.row_number().over(Window.partitionBy(*group_cols, _B).orderBy("_v")).cast("bigint")
     )
     hit = _null_safe_join(placed, local, [*group_cols, _B, "_local"])
-    return hit.select(*group_cols, "target", "k", F.col("_v").alias("value"))
-
-
-def group_sizes(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Row count per group (one row even for an empty global group)."""
-    if not group_cols:
-        return df.agg(F.count(F.lit(1)).alias("n"))
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    return hit.select(*group_cols, "target", F.col("_group_rows").alias("n"), F.col("_v").alias("value"))
 
 
 def running_totals(

@@ -30,18 +30,10 @@ from cardsentry.operators.ranking import values_at_ranks
 from cardsentry.schema import AMOUNT
 
 QUARTILES = (0.25, 0.5, 0.75)
-_G = "_group"
 
 
-def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if group_cols:
-        return df, list(group_cols)
-    return df.withColumn(_G, F.lit(0)), [_G]
-
-
-def _exact_q_rank_col(q: str, n: str) -> Column:
-    qn = F.col(q).cast("decimal(20,10)") * F.col(n).cast("decimal(28,0)")
-    return F.greatest(F.ceil(qn), F.lit(1)).cast("bigint")
+def _decimal(x: float) -> Column:
+    return F.lit(repr(float(x))).cast("decimal(20,10)")
 
 
 def lower_quantiles(
@@ -49,77 +41,71 @@ def lower_quantiles(
 ) -> DataFrame:
     """Exact lower q-quantiles of ``column`` per group, as rows (group, q, n, value).
 
-    The q-quantile is the value at ascending rank ceil(q * n).  Null values
-    are ignored; NaN is ordered above +Infinity, as in Spark.  Groups with no
-    values give no rows.
+    The q-quantile is the value at ascending rank ceil(q * n), computed in
+    decimal so that 0.01 * 300 is exactly 3.  Null values are ignored; NaN is
+    ordered above +Infinity, as in Spark.  Groups with no values give no rows.
     """
-    d, groups = _with_group(df.where(F.col(column).isNotNull()), group_cols)
-    sizes = d.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    targets = sizes.select(
-        *groups,
-        "n",
-        F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("target"),
-    ).withColumn("k", _exact_q_rank_col("target", "n"))
-    found = values_at_ranks(d, column, groups, order_key(column), targets.drop("n"))
-    out = found.join(targets.select(*groups, "target", "n"), [*groups, "target"])
-    return out.select(*group_cols, F.col("target").alias("q"), "n", "value")
+    used = df.where(F.col(column).isNotNull())
+    ranks = {
+        repr(float(q)): (lambda n, q=q: F.greatest(F.ceil(_decimal(q) * n.cast("decimal(28,0)")), F.lit(1)).cast("bigint"))
+        for q in qs
+    }
+    found = values_at_ranks(used, column, group_cols, order_key(column), ranks)
+    return found.select(*group_cols, F.col("target").cast("double").alias("q"), "n", "value")
 
 
 def interpolated_quantiles(
     df: DataFrame, column: str, qs: Sequence[float], group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Quantiles by linear interpolation at (n-1)*q, per group: rows (group, q, n, value)."""
-    d, groups = _with_group(df.where(F.col(column).isNotNull()), group_cols)
-    sizes = d.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    per_q = sizes.select(
-        *groups, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")
-    ).withColumn("_pos", F.col("q").cast("decimal(20,10)") * (F.col("n") - F.lit(1)).cast("decimal(28,0)"))
-    per_q = per_q.withColumn("_lo", F.floor("_pos").cast("bigint") + F.lit(1)).withColumn(
-        "_hi", F.least(F.col("_lo") + F.lit(1), F.col("n"))
-    )
-    targets = per_q.select(
-        *groups,
-        F.explode(
-            F.array(
-                F.struct(F.concat(F.col("q").cast("string"), F.lit(":lo")).alias("target"), F.col("_lo").alias("k")),
-                F.struct(F.concat(F.col("q").cast("string"), F.lit(":hi")).alias("target"), F.col("_hi").alias("k")),
-            )
-        ).alias("_t"),
-    ).select(*groups, "_t.target", "_t.k")
-    found = values_at_ranks(d, column, groups, order_key(column), targets)
-    lo = found.where(F.col("target").endswith(":lo")).select(
-        *groups, F.split("target", ":")[0].cast("double").alias("q"), F.col("value").alias("_vlo")
-    )
-    hi = found.where(F.col("target").endswith(":hi")).select(
-        *groups, F.split("target", ":")[0].cast("double").alias("q"), F.col("value").alias("_vhi")
+    """Quantiles by linear interpolation at position (n-1)*q of the sorted values, per group.
+
+    Rows (group, q, n, value).  The two neighbouring ranks of each position
+    are fetched with :func:`values_at_ranks` and blended.
+    """
+    used = df.where(F.col(column).isNotNull())
+
+    def pos(q: float, n: Column) -> Column:
+        return _decimal(q) * (n - F.lit(1)).cast("decimal(28,0)")
+
+    ranks: dict = {}
+    for q in qs:
+        ranks[f"{float(q)!r}:lo"] = lambda n, q=q: F.floor(pos(q, n)).cast("bigint") + F.lit(1)
+        ranks[f"{float(q)!r}:hi"] = lambda n, q=q: F.least(F.floor(pos(q, n)).cast("bigint") + F.lit(2), n)
+    found = values_at_ranks(used, column, group_cols, order_key(column), ranks)
+    parts = found.select(
+        *group_cols,
+        "n",
+        F.split("target", ":")[0].cast("double").alias("q"),
+        F.split("target", ":")[1].alias("_side"),
+        "value",
     )
-    frac = (F.col("_pos") - F.floor("_pos")).cast("double")
-    value = F.when(frac == F.lit(0.0), F.col("_vlo")).otherwise(
-        F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
+    both = parts.groupBy(*group_cols, "q", "n").agg(
+        F.max(F.when(F.col("_side") == F.lit("lo"), F.col("value"))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == F.lit("hi"), F.col("value"))).alias("_vhi"),
     )
-    out = per_q.join(lo, [*groups, "q"]).join(hi, [*groups, "q"])
-    return out.select(*group_cols, "q", "n", value.alias("value"))
+    p = F.col("q").cast("decimal(20,10)") * (F.col("n") - F.lit(1)).cast("decimal(28,0)")
+    frac = (p - F.floor(p)).cast("double")
+    value = F.when(frac == F.lit(0.0), F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
+    return both.select(*group_cols, "q", "n", value.alias("value"))
 
 
-def _stats_row(quantiles: DataFrame, column: str, group_cols: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """Pivots (group, q, value) rows into one row per group with q1, median, q3, iqr.
+def _stats_row(quantiles: DataFrame, column: str, group_cols: Sequence[str]) -> DataFrame:
+    """Pivots (group, q, n, value) rows into one row per group: n, q1, median, q3, iqr.
 
-    ``sizes`` supplies every group (with n), so an empty group still gets a row
-    with null statistics.
+    Without groups the aggregation is global, so empty input still gives one
+    row, with n = 0 and null statistics.
     """
-    groups = list(group_cols) or [_G]
-    piv = quantiles if group_cols else quantiles.withColumn(_G, F.lit(0))
-    wide = piv.groupBy(*groups).agg(
+    aggs = [
+        F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"),
         F.max(F.when(F.col("q") == F.lit(0.25), F.col("value"))).alias("q1"),
         F.max(F.when(F.col("q") == F.lit(0.5), F.col("value"))).alias("median"),
         F.max(F.when(F.col("q") == F.lit(0.75), F.col("value"))).alias("q3"),
-    )
-    s = sizes if group_cols else sizes.withColumn(_G, F.lit(0))
-    out = s.join(wide, groups, "left")
-    return out.select(
+    ]
+    wide = quantiles.groupBy(*group_cols).agg(*aggs) if group_cols else quantiles.agg(*aggs)
+    return wide.select(
         *group_cols,
         F.lit(column).alias("column_name"),
-        F.col("n").cast("bigint").alias("n"),
+        "n",
         "q1",
         "median",
         "q3",
@@ -127,12 +113,6 @@ def _stats_row(quantiles: DataFrame, column: str, group_cols: Sequence[str], siz
     )
 
 
-def _sizes(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    if group_cols:
-        return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 def robust_stats(df: DataFrame, column: str = AMOUNT, group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact robust-scaling fit: ``column_name, n, q1, median, q3, iqr`` per group.
 
@@ -140,15 +120,13 @@ def robust_stats(df: DataFrame, column: str = AMOUNT, group_cols: Sequence[str]
     others.  On empty input the global fit is one row with n = 0 and nulls.
     """
     used = df.where(F.col(column).isNotNull() & ~F.isnan(column))
-    q = lower_quantiles(used, column, QUARTILES, group_cols)
-    return _stats_row(q, column, group_cols, _sizes(used, group_cols))
+    return _stats_row(lower_quantiles(used, column, QUARTILES, group_cols), column, group_cols)
 
 
 def interpolated_stats(df: DataFrame, column: str = AMOUNT, group_cols: Sequence[str] = ()) -> DataFrame:
     """Interpolated robust-scaling fit over finite values, per group."""
     used = df.where(F.col(column).isNotNull() & ~F.isnan(column) & (F.abs(column) != F.lit(float("inf"))))
-    q = interpolated_quantiles(used, column, QUARTILES, group_cols)
-    return _stats_row(q, column, group_cols, _sizes(used, group_cols))
+    return _stats_row(interpolated_quantiles(used, column, QUARTILES, group_cols), column, group_cols)
 
 
 def approx_stats(

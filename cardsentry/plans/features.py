@@ -159,13 +159,7 @@ def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     train_sets = cv.withColumn("_folds", fold_ids).select(
         F.explode(F.filter("_folds", lambda k: k != F.col(FOLD))).alias("train_fold"), AMOUNT
     )
-    q = sc.interpolated_quantiles(train_sets, AMOUNT, sc.QUARTILES, ["train_fold"])
-    wide = q.groupBy("train_fold").agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("q") == F.lit(0.25), F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("q") == F.lit(0.5), F.col("value"))).alias("median"),
-        F.max(F.when(F.col("q") == F.lit(0.75), F.col("value"))).alias("q3"),
-    )
+    wide = sc.interpolated_stats(train_sets, AMOUNT, ["train_fold"])
     return wide.select(
         F.col("train_fold").cast("int").alias(FOLD),
         F.col("n").cast("bigint").alias("n"),
