@@ -34,6 +34,7 @@ from cardsentry.schema import (
     LINEAGE,
     RAW_COLUMNS,
     SILVER_AT,
+    TIME,
 )
 
 
@@ -110,11 +111,20 @@ def merge_into_silver(
     Inserts valid rows whose business tuple is not yet in silver (batches
     other than this one) nor earlier in this batch (keeping the smallest file
     name).  The insert set is written as its own batch, so merging the same
-    batch again recomputes and replaces it: nothing changes.
+    batch again recomputes and replaces it: nothing changes.  A copy of a row
+    has the row's event time, so only stored rows inside the batch's event
+    time range are compared (Parquet min/max statistics skip the rest).
     """
-    fresh = keep_first_copy(batch_rows.where(is_valid()), LINEAGE)
+    valid = batch_rows.where(is_valid())
+    fresh = keep_first_copy(valid, LINEAGE)
     if table.schema() is not None:
         existing = table.read(with_batch=True).where(F.col(BATCH_COL) != F.lit(batch_id))
+        lo, hi = valid.agg(F.min(F.when(~F.isnan(TIME), F.col(TIME))), F.max(F.when(~F.isnan(TIME), F.col(TIME)))).first()
+        unordered = F.col(TIME).isNull() | F.isnan(TIME)
+        if lo is not None:
+            existing = existing.where(F.col(TIME).between(F.lit(lo), F.lit(hi)) | unordered)
+        else:
+            existing = existing.where(unordered)
         known = existing.select(*BUSINESS_COLUMNS)
         cond = None
         for c in BUSINESS_COLUMNS:

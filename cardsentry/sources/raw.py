@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsentry.schema import RAW_SCHEMA
+from cardsentry.schema import KEY, RAW_SCHEMA
 
 CORRUPT_COL = "_corrupt_record"
 
@@ -65,11 +65,12 @@ def read_raw_csv(
     return df.select(*schema.fieldNames(), CORRUPT_COL, F.col("_metadata.file_path").alias("_source"))
 
 
-def malformed_by_file(read: DataFrame) -> DataFrame:
-    """Rows and malformed rows per source file of a :func:`read_raw_csv` result."""
+def malformed_by_file(read: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows, malformed rows and rows without a key, per source file of a :func:`read_raw_csv` result."""
     return read.groupBy(F.col("_source").alias("file")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count(CORRUPT_COL).cast("bigint").alias("malformed_rows"),
+        F.count_if(F.col(key).isNull()).cast("bigint").alias("rows_without_key"),
     )
 
 
