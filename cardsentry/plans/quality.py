@@ -227,3 +227,35 @@ FROM silver GROUP BY 1
 def daily_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per event day over silver rows (late and re-sent rows counted once)."""
     return prevalence_by_day(silver(spark, data_dir))
+
+
+MERCHANT_PREVALENCE_SQL = f"""
+WITH silver AS ({SILVER_ROWS_SQL}),
+raw AS (SELECT merchant_id, count(*) AS raw_rows FROM card_txns GROUP BY merchant_id),
+s AS (SELECT merchant_id, count(*) AS silver_rows, count(*) FILTER (WHERE "Class" = 1) AS positives
+      FROM silver GROUP BY merchant_id)
+SELECT raw.merchant_id, raw.raw_rows, coalesce(s.silver_rows, 0) AS silver_rows, coalesce(s.positives, 0) AS positives,
+       CASE WHEN coalesce(s.silver_rows, 0) = 0 THEN NULL ELSE s.positives::DOUBLE / s.silver_rows END AS fraud_ratio
+FROM raw LEFT JOIN s USING (merchant_id)
+"""
+
+
+def merchant_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, silver rows, positives and fraud rate per merchant account.
+
+    A few accounts carry a large share of all rows; both counts are
+    aggregated partially in every task before the shuffle, so a hot account
+    adds one partial row per task, not its rows.  The silver count comes from
+    the per-business-tuple table, which already carries the merchant.
+    """
+    raw = transactions(spark, data_dir)
+    g = q.business_groups(raw)
+    valid = q.is_valid()
+    per = g.groupBy("merchant_id").agg(
+        F.sum("_copies").cast("bigint").alias("raw_rows"),
+        F.count_if(valid).cast("bigint").alias("silver_rows"),
+        F.count_if(valid & (F.col(LABEL) == F.lit(1))).cast("bigint").alias("positives"),
+    )
+    return per.withColumn(
+        "fraud_ratio", F.try_divide(F.col("positives").cast("double"), F.col("silver_rows").cast("double"))
+    )

@@ -24,6 +24,7 @@ REPORTS = [
     (plans.class_balance, plans.CLASS_BALANCE_SQL),
     (plans.balanced_class_weights, plans.BALANCED_CLASS_WEIGHTS_SQL),
     (plans.daily_prevalence, plans.DAILY_PREVALENCE_SQL),
+    (plans.merchant_prevalence, plans.MERCHANT_PREVALENCE_SQL),
 ]
 
 
