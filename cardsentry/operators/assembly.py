@@ -153,10 +153,25 @@ class FeatureBuilder:
         return cls.from_json(row[0])
 
 
-def to_ml_vector(df: DataFrame, array_col: str = FEATURES_COL, out_col: str = FEATURES_COL) -> DataFrame:
-    """Converts an ``array<double>`` column to an MLlib dense vector column."""
+def to_ml_vector(
+    df: DataFrame, array_col: str = FEATURES_COL, out_col: str = FEATURES_COL, clamp_infinite: bool = True
+) -> DataFrame:
+    """Converts an ``array<double>`` column to an MLlib dense vector column.
+
+    MLlib refuses infinite vector values, while an infinite amount is a valid
+    feature value here.  With ``clamp_infinite`` (the default) +/-Infinity
+    becomes +/-Double.MAX_VALUE, which keeps every value's order, so tree
+    splits treat the row exactly as they would treat the infinite value.
+    """
     from pyspark.ml.functions import array_to_vector
 
-    return df.withColumn(out_col, array_to_vector(F.col(array_col)))
-
-
+    arr = F.col(array_col)
+    if clamp_infinite:
+        big = 1.7976931348623157e308
+        arr = F.transform(
+            arr,
+            lambda x: F.when(x == F.lit(float("inf")), F.lit(big))
+            .when(x == F.lit(float("-inf")), F.lit(-big))
+            .otherwise(x),
+        )
+    return df.withColumn(out_col, array_to_vector(arr))

@@ -12,6 +12,7 @@ from cardsentry.plans.quality import SILVER_ROWS_SQL, silver
 from cardsentry.plans.splits import cv_rows
 from cardsentry.plans.tables import column_roles, transactions
 from cardsentry.schema import AMOUNT, FEATURES, FOLD, KEY, LABEL
+from cardsentry.session import materialize
 
 _AMOUNT_SQL = '"Amount"'
 
@@ -32,7 +33,7 @@ SELECT 'Amount' AS column_name, (SELECT count(*) FROM v) AS n,
 
 def robust_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, median and IQR of silver amounts (NaN left out)."""
-    return sc.robust_stats(silver(spark, data_dir), AMOUNT)
+    return sc.robust_stats(silver(spark, data_dir, stored=True), AMOUNT)
 
 
 ROBUST_SCALE_AMOUNT_SQL = f"""
@@ -47,7 +48,7 @@ FROM silver, s WHERE NOT isnan({_AMOUNT_SQL})
 
 def robust_scale_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver amounts scaled by the exact median and IQR (0.0 everywhere when the IQR is 0)."""
-    rows = silver(spark, data_dir).where(~F.isnan(AMOUNT))
+    rows = silver(spark, data_dir, stored=True).where(~F.isnan(AMOUNT))
     fit = sc.ScalerFit.from_stats(sc.robust_stats(rows, AMOUNT))
     return fit.transform(rows.select(KEY, AMOUNT))
 
@@ -65,7 +66,7 @@ FROM v, s
 
 def interpolated_robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver finite amounts scaled by interpolated quartiles; only centred when the IQR is 0."""
-    rows = silver(spark, data_dir).where(~F.isnan(AMOUNT) & (F.abs(AMOUNT) != F.lit(float("inf"))))
+    rows = silver(spark, data_dir, stored=True).where(~F.isnan(AMOUNT) & (F.abs(AMOUNT) != F.lit(float("inf"))))
     fit = sc.ScalerFit.from_stats(sc.interpolated_stats(rows, AMOUNT), centre_only_on_zero_iqr=True)
     return fit.transform(rows.select(KEY, AMOUNT))
 
@@ -111,7 +112,7 @@ WHERE {" AND ".join(f'"{c}" IS NOT NULL AND NOT isnan("{c}")' for c in FEATURES)
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of feature-ready silver rows: passthrough columns, then scaled amount."""
-    rows = silver(spark, data_dir)
+    rows = silver(spark, data_dir, stored=True)
     builder = FeatureBuilder.fit(rows, feature_roles(spark, data_dir))
     return builder.transform(rows).select(KEY, LABEL, "features")
 
@@ -153,7 +154,7 @@ def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = cv_rows(spark, data_dir).select(KEY, FOLD)
     finite = ~F.isnan(AMOUNT) & (F.abs(AMOUNT) != F.lit(float("inf")))
     amounts = transactions(spark, data_dir).where(is_valid() & finite).select(KEY, AMOUNT).distinct()
-    cv = folds.join(amounts, KEY)
+    cv = materialize(folds.join(amounts, KEY))
     ids = sorted(r[0] for r in folds.select(FOLD).distinct().collect())
     fold_ids = F.array(*[F.lit(k) for k in ids]) if ids else F.array().cast("array<int>")
     train_sets = cv.withColumn("_folds", fold_ids).select(

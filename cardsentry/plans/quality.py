@@ -15,7 +15,8 @@ from cardsentry.operators.prevalence import daily_prevalence as prevalence_by_da
 from cardsentry.operators.silver import silver_rows
 from cardsentry.operators.weights import balanced_weights, class_balance as balance
 from cardsentry.plans.tables import transactions
-from cardsentry.schema import BUSINESS_COLUMNS, FEATURES, KEY, LABEL, RAW_COLUMNS, AMOUNT
+from cardsentry.schema import AMOUNT, BUSINESS_COLUMNS, FEATURES, KEY, LABEL, RAW_COLUMNS
+from cardsentry.session import materialize
 
 _BUSINESS = ", ".join(f'"{c}"' for c in BUSINESS_COLUMNS)
 
@@ -28,9 +29,14 @@ GROUP BY ALL
 """
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows of the raw transactions of ``data_dir``."""
-    return silver_rows(transactions(spark, data_dir))
+def silver(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """Silver rows of the raw transactions of ``data_dir``.
+
+    With ``stored`` the rows are computed once into the shared checkpoint
+    folder, for jobs that read silver more than once.
+    """
+    rows = silver_rows(transactions(spark, data_dir))
+    return materialize(rows) if stored else rows
 
 
 VALID_AMOUNT_ROWS_SQL = 'SELECT * FROM card_txns WHERE "Amount" >= 0'

@@ -51,3 +51,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df):
+    """Stores ``df`` in the shared checkpoint folder and returns a frame reading it.
+
+    Used where a plan reads the same derived rows several times (a fit, then
+    a transform; counts, then ranks): the rows are computed once and the
+    lineage is cut, so a lost executor re-reads stored files instead of
+    recomputing the shuffle that produced them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
