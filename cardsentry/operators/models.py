@@ -196,6 +196,20 @@ def fit(
     return FittedModel(s, w, est.fit(w.apply(train, label)))
 
 
+def fit_weighted(
+    train: DataFrame,
+    s: ModelSettings,
+    weights: ClassWeights,
+    features_col: str = FEATURES_COL,
+    label: str = LABEL,
+    seed: int = DEFAULT_SEED,
+) -> FittedModel:
+    """Fits settings ``s`` on ``train`` with class weights fitted beforehand on the same rows."""
+    total = weights.negatives * weights.weight_neg + weights.positives * weights.weight_pos
+    est = estimator(s, total, features_col, label, WEIGHT_COL, seed)
+    return FittedModel(s, weights, est.fit(weights.apply(train, label)))
+
+
 def score(model: Model, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus prediction and prob_one; a projection per row, no shuffle."""
     scored = model.transform(rows)

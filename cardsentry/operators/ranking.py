@@ -93,7 +93,8 @@ def values_at_ranks(
     ``ranks`` maps a label to a function of the group's row count giving the
     wanted rank (for example ``ceil(0.25 * n)``).  The bucket table carries
     each group's size, so the wanted ranks are placed into buckets without a
-    join; only rows in those buckets are sorted.  Returns ``group_cols``,
+    join; only rows in those buckets are read again, and they are counted per
+    distinct value before the sort.  Returns ``group_cols``,
     ``target`` (the label), ``n`` and ``value``; a group with no rows has no
     output.
     """
@@ -109,10 +110,14 @@ def values_at_ranks(
         .select(*group_cols, _B, "target", "_group_rows", (F.col("k") - F.col("_offset")).alias("_local"))
     )
     rows = _null_safe_join(d, placed.select(*group_cols, _B).distinct(), [*group_cols, _B], "left_semi")
-    local = rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, _B).orderBy("_v")).cast("bigint")
+    # Rows of the wanted buckets collapse to one row per distinct value first, so
+    # a value that holds a large share of all rows is one row here, not a hot task.
+    values = rows.groupBy(*group_cols, _B, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*group_cols, _B).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = values.withColumn("_cum", F.sum("_c").over(upto))
+    hit = _null_safe_join(placed, cum, [*group_cols, _B]).where(
+        (F.col("_local") > F.col("_cum") - F.col("_c")) & (F.col("_local") <= F.col("_cum"))
     )
-    hit = _null_safe_join(placed, local, [*group_cols, _B, "_local"])
     return hit.select(*group_cols, "target", F.col("_group_rows").alias("n"), F.col("_v").alias("value"))
 
 

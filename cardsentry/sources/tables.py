@@ -138,3 +138,10 @@ def append_checked(spark: SparkSession, df: DataFrame, path: str, fmt: str = "pa
     if stored is not None:
         check_schema(df.schema, stored)
     df.write.mode("append").format(fmt).save(path)
+
+
+def read_layer(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
+    """A stored layer: the table at path ``name`` when one is there, else the catalog table ``name``."""
+    if stored_schema(spark, name, fmt) is not None:
+        return spark.read.format(fmt).load(name)
+    return spark.table(name)

@@ -113,3 +113,14 @@ def test_test_rows_never_change_train_features(spark, small_dir, tmp_path):
     assert ta == tb and len(ta) > 0
     counts = {r.split: r for r in a.counts.collect()}
     assert sum(r.gold_rows for r in counts.values()) == a.gold.count()
+
+
+def test_layer_reads_path_or_catalog_table(spark, small_dir, tmp_path):
+    from cardsentry.sources.tables import read_layer
+
+    raw = transactions(spark, small_dir)
+    path = str(tmp_path / "layer")
+    raw.write.parquet(path)
+    assert read_layer(spark, path).count() == raw.count()
+    raw.createOrReplaceTempView("raw_layer_view")
+    assert read_layer(spark, "raw_layer_view").count() == raw.count()
