@@ -91,6 +91,7 @@ class FeatureBuilder:
 
     roles: ColumnRoles = field(default_factory=ColumnRoles)
     scalers: tuple[ScalerFit, ...] = ()
+    fills: tuple[tuple[str, float], ...] = ()
 
     @classmethod
     def fit(cls, train: DataFrame, roles: ColumnRoles | None = None) -> "FeatureBuilder":
@@ -109,8 +110,24 @@ class FeatureBuilder:
         parts += [s.expression() for s in self.scalers]
         return F.array(*parts)
 
+    def with_fills(self, fills: dict[str, float]) -> "FeatureBuilder":
+        """The same building, filling missing values of the given columns instead of skipping the row."""
+        return FeatureBuilder(self.roles, self.scalers, tuple(sorted(fills.items())))
+
     def transform(self, df: DataFrame, out_col: str = FEATURES_COL) -> DataFrame:
-        """Drops rows with a missing feature and adds ``out_col``; one projection."""
+        """Fills the configured columns, drops rows still missing a feature, adds ``out_col``.
+
+        One projection and one filter, inside whole-stage code generation.
+        """
+        if self.fills:
+            df = df.select(
+                *[
+                    F.when(is_missing(c), F.lit(dict(self.fills)[c])).otherwise(F.col(c)).alias(c)
+                    if c in dict(self.fills)
+                    else F.col(c)
+                    for c in df.columns
+                ]
+            )
         return feature_ready(df, self.roles.features).withColumn(out_col, self.feature_array())
 
     def to_json(self) -> str:
@@ -129,6 +146,7 @@ class FeatureBuilder:
                     }
                     for s in self.scalers
                 ],
+                "fills": [[c, v] for c, v in self.fills],
             }
         )
 
@@ -139,7 +157,7 @@ class FeatureBuilder:
         scalers = tuple(
             ScalerFit(s["column"], s["median"], s["iqr"], s["centre_only_on_zero_iqr"]) for s in d["scalers"]
         )
-        return cls(roles, scalers)
+        return cls(roles, scalers, tuple((c, v) for c, v in d.get("fills", [])))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Writes the fit as a one-line JSON table at ``path``, replacing an earlier save."""
@@ -153,6 +171,17 @@ class FeatureBuilder:
         return cls.from_json(row[0])
 
 
+def median_fills(train: DataFrame, columns: list[str], accuracy: int = 10000) -> dict[str, float]:
+    """Sketch medians of each column over its present, non-NaN values: one pass over ``train``.
+
+    Columns with no value get 0.0.
+    """
+    row = train.agg(
+        *[F.percentile_approx(F.when(~F.isnan(c), F.col(c)), 0.5, accuracy).alias(f"_m{i}") for i, c in enumerate(columns)]
+    ).first()
+    return {c: (float(row[f"_m{i}"]) if row[f"_m{i}"] is not None else 0.0) for i, c in enumerate(columns)}
+
+
 def to_ml_vector(
     df: DataFrame, array_col: str = FEATURES_COL, out_col: str = FEATURES_COL, clamp_infinite: bool = True
 ) -> DataFrame:
