@@ -155,7 +155,9 @@ def roc_auc(scored: DataFrame, group_cols: Sequence[str], label: str = LABEL, sc
     null when a class is absent.
     """
     counts = score_counts(scored, group_cols, label, score)
-    cum = running_totals(counts, group_cols, score, ["neg"], order_key(score), descending=False)
+    # Both count columns go through the running totals so that every branch of
+    # the plan reads the same per-score aggregate, and its shuffle is reused.
+    cum = running_totals(counts, group_cols, score, ["pos", "neg"], order_key(score), descending=False)
     wins = F.col("pos").cast("double") * (F.col("cum_neg").cast("double") - F.col("neg").cast("double") / F.lit(2.0))
     agg = cum.groupBy(*group_cols).agg(
         F.sum("pos").cast("bigint").alias("positives"),
