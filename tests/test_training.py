@@ -99,3 +99,10 @@ def test_failing_stage_stops_the_job(spark, tmp_path):
     with pytest.raises(tr.StageError) as err:
         tr.run_end_to_end(spark, str(tmp_path / "no-such-folder"))
     assert err.value.stage == "ingest"
+
+
+def test_command_line_exits_non_zero_on_a_failing_stage(spark, tmp_path, capsys):
+    from cardsentry.__main__ import main
+
+    assert main([str(tmp_path / "missing")]) == 1
+    assert "ingest" in capsys.readouterr().err
