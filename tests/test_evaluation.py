@@ -65,7 +65,7 @@ def test_auc_null_when_a_class_is_missing(spark):
     assert r.roc_auc is None and r.negatives == 0
 
 
-def test_published_confusion_ratios(spark):
+def test_confusion_ratios_from_counts(spark):
     rows = [(1, 1.0)] * 74 + [(0, 1.0)] * 90 + [(0, 0.0)] * 56593 + [(1, 0.0)] * 18
     df = spark.createDataFrame(rows, "Class int, prediction double")
     r = m.confusion_counts(df, []).first()
