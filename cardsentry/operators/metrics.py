@@ -221,3 +221,29 @@ def rank_models(board: DataFrame, by: str = "roc_auc", name: str = MODEL, rank_c
     """
     w = Window.orderBy(F.col(by).desc_nulls_last(), F.col(name).asc())
     return board.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def calibration(
+    scored: DataFrame, group_cols: Sequence[str], bins: int = 10, label: str = LABEL, score: str = PROB_ONE
+) -> DataFrame:
+    """Reliability table: per group and equal-width score bin, rows, mean score and observed rate.
+
+    Bin b holds scores in [b/bins, (b+1)/bins), the top bin also 1.0.  A
+    well-calibrated model has mean_score close to fraud_rate in every bin.
+    One aggregation, combined map-side.
+    """
+    b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    per_bin = scored.groupBy(*group_cols, b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("fraud_rate"),
+    )
+    return per_bin.select(
+        *group_cols,
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+        ((F.col("bin") + F.lit(1)) / F.lit(float(bins))).alias("bin_high"),
+        "rows",
+        "mean_score",
+        "fraud_rate",
+    )

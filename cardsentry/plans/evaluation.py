@@ -302,3 +302,17 @@ def export_test_predictions(spark: SparkSession, data_dir: str, model: str = PRO
     path = f"{run_dir(spark, 'export_test_predictions')}/predictions_csv"
     export_predictions(rows, path)
     return spark.read.schema(PREDICTIONS_CSV_SCHEMA).option("header", True).csv(path)
+
+
+CALIBRATION_BINS_SQL = f"""
+WITH h AS (SELECT * FROM ({DISTINCT_SCORES_SQL}) WHERE fold IS NULL),
+b AS (SELECT model, CAST(least(floor(prob_one * 10), 9) AS INTEGER) AS bin, prob_one, "Class" FROM h)
+SELECT model, bin, bin / 10.0 AS bin_low, (bin + 1) / 10.0 AS bin_high, count(*) AS rows,
+       avg(prob_one) AS mean_score, avg("Class"::DOUBLE) AS fraud_rate
+FROM b GROUP BY model, bin
+"""
+
+
+def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Holdout reliability table per model: rows, mean fraud probability and observed fraud rate per score bin."""
+    return m.calibration(holdout_scores(spark, data_dir), [MODEL], bins)

@@ -21,6 +21,7 @@ REPORTS = [
     (ev.pooled_oof_confusion, ev.POOLED_OOF_CONFUSION_SQL),
     (ev.holdout_leaderboard, ev.HOLDOUT_LEADERBOARD_SQL),
     (ev.export_test_predictions, ev.EXPORT_TEST_PREDICTIONS_SQL),
+    (ev.calibration_bins, ev.CALIBRATION_BINS_SQL),
 ]
 
 
