@@ -54,12 +54,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def materialize(df):
-    """Stores ``df`` in the shared checkpoint folder and returns a frame reading it.
+    """Writes ``df`` as a Parquet table in a new folder under the shared folder and reads it back.
 
     Used where a plan reads the same derived rows several times (a fit, then
     a transform; counts, then ranks): the rows are computed once and the
     lineage is cut, so a lost executor re-reads stored files instead of
-    recomputing the shuffle that produced them.
+    recomputing the shuffle that produced them.  Parquet (rather than an RDD
+    checkpoint) keeps the later reads columnar, so each reader scans only the
+    columns it needs.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'stored')}/rows"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
