@@ -18,6 +18,7 @@ would silently accept a drifted file.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "load_batch"
 LEDGER_DIR = "_loaded"
+SCHEMA_DIR = "_schema"
 
 
 class SchemaDriftError(ValueError):
@@ -79,12 +81,31 @@ class BatchTable:
     def ledger_path(self) -> str:
         return f"{self.path}/{LEDGER_DIR}"
 
+    @property
+    def schema_path(self) -> str:
+        return f"{self.path}/{SCHEMA_DIR}"
+
     def schema(self) -> T.StructType | None:
+        """The stored columns, read from the schema record kept beside the data.
+
+        Reading one small record avoids listing every batch folder of a large
+        table on each append; a table without the record falls back to its files.
+        """
+        try:
+            row = self.spark.read.text(self.schema_path).first()
+        except AnalysisException:
+            row = None
+        if row is not None:
+            return T.StructType.fromJson(json.loads(row[0]))
         s = stored_schema(self.spark, self.path)
         if s is None:
             return None
         return T.StructType([f for f in s.fields if f.name != BATCH_COL])
 
+    def _record_schema(self, schema: T.StructType) -> None:
+        text = json.dumps(schema.jsonValue())
+        self.spark.createDataFrame([(text,)], "schema string").coalesce(1).write.mode("overwrite").text(self.schema_path)
+
     def write(self, rows: DataFrame, batch: F.Column | str) -> None:
         """Writes ``rows`` under their batch ids, replacing those batches only.
 
@@ -95,6 +116,8 @@ class BatchTable:
         stored = self.schema()
         if stored is not None:
             check_schema(rows.schema, stored, ignore=[BATCH_COL])
+        else:
+            self._record_schema(T.StructType([f for f in rows.schema.fields if f.name != BATCH_COL]))
         batch_col = F.col(batch) if isinstance(batch, str) else batch
         out = rows.withColumn(BATCH_COL, batch_col)
         (
@@ -115,6 +138,21 @@ class BatchTable:
         except AnalysisException:
             return self.spark.createDataFrame([], "batch string")
 
+    def read_batch(self, batch_id: str) -> DataFrame:
+        """The rows of one batch, listing only that batch's folder (ids without path characters)."""
+        stored = self.schema()
+        if stored is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        try:
+            return (
+                self.spark.read.schema(stored)
+                .option("basePath", self.path)
+                .parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+            )
+        except AnalysisException:
+            # A batch that wrote no rows has no folder.
+            return self.spark.createDataFrame([], stored)
+
     def read(self, with_batch: bool = False) -> DataFrame:
         """The stored rows; ``with_batch`` keeps the batch id column."""
         stored = stored_schema(self.spark, self.path)

@@ -28,7 +28,7 @@ from cardsentry.operators.prevalence import event_day
 from cardsentry.operators.quality import quality_by_group, quality_summary
 from cardsentry.plans.layers import merge_into_silver
 from cardsentry.schema import INGESTED_AT, KEY, LABEL, LINEAGE, RAW_COLUMNS, SILVER_AT
-from cardsentry.sources.tables import BATCH_COL, BatchTable
+from cardsentry.sources.tables import BatchTable
 
 
 def _now() -> dt.datetime:
@@ -81,7 +81,7 @@ class SilverStream:
             bid = f"epoch-{epoch:09d}"
             merge_into_silver(rows, self.silver, bid)
             self.quality.write(quality_summary(rows).withColumn("epoch", F.lit(epoch)), F.lit(bid))
-            inserted = self.silver.read(with_batch=True).where(F.col(BATCH_COL) == F.lit(bid)).drop(BATCH_COL)
+            inserted = self.silver.read_batch(bid)
             per_day = inserted.groupBy(event_day().alias("event_day")).agg(
                 F.count(F.lit(1)).cast("bigint").alias("rows"),
                 F.count_if(F.col(LABEL) == F.lit(1)).cast("bigint").alias("positives"),

@@ -124,3 +124,12 @@ def test_layer_reads_path_or_catalog_table(spark, small_dir, tmp_path):
     assert read_layer(spark, path).count() == raw.count()
     raw.createOrReplaceTempView("raw_layer_view")
     assert read_layer(spark, "raw_layer_view").count() == raw.count()
+
+
+def test_reading_an_empty_batch_gives_no_rows(spark, small_dir, tmp_path):
+    raw = transactions(spark, small_dir)
+    table = BatchTable(spark, str(tmp_path / "t"))
+    table.write(raw.limit(3), F.lit("a"))
+    table.write(raw.where("false"), F.lit("b"))
+    assert table.read_batch("a").count() == 3
+    assert table.read_batch("b").count() == 0
