@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.text_batches import map_text
-from cardsentry.llm.word_ids import SpacedWords, tokenizer_file
+from cardsentry.llm.word_ids import SpacedWords, gather, tokenizer_file
 from cardsentry.session import table_path
 
 #: The split pattern that belongs to the rank files.
@@ -94,7 +94,7 @@ class ByteBpe:
         self._bytes = np.array([self._ids[bytes([b])] for b in range(256)], dtype=np.int32)
         self._table = PairTable(self.tokens)
         self._split = regex.compile(pattern)
-        self._words = SpacedWords(self._word_values)
+        self._words = SpacedWords(self._word_values, (b"", b"", ""))
 
     def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
         """Ids of each piece by itself; a piece that is a token as a whole is that token."""
@@ -161,11 +161,24 @@ class ByteBpe:
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of one text; null counts as empty."""
-        return [i for ids, _, _ in self._words.values([text])[0] for i in np.frombuffer(ids, np.uint32).tolist()]
-
-    def texts(self, texts: list[str | None]) -> list[list[tuple[bytes, bytes, str]]]:
-        """For each text the values of its words in order."""
-        return self._words.values(texts)
+        return self.ids(pa.array([text], pa.string()))[0].tolist()
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and each text's number of ids."""
+        values, index, at = self._words.look_up(texts)
+        return gather([v[0] for v in values], index, at)
+
+    def digests(self, texts: pa.Array) -> tuple[list[int], list[str], list[str]]:
+        """Each text's number of ids, the sha256 of the decimal ids joined by a space, and that of the decoded bytes."""
+        values, index, at = self._words.look_up(texts)
+        size = np.array([len(v[0]) // 4 for v in values], np.int64)
+        decoded, decimal = [v[1] for v in values].__getitem__, [v[2] for v in values].__getitem__
+        ids, text = [], []
+        for a, b in zip(at.tolist(), at[1:].tolist()):
+            words = index[a:b].tolist()
+            ids.append(hashlib.sha256("".join(map(decimal, words))[1:].encode()).hexdigest())
+            text.append(hashlib.sha256(b"".join(map(decoded, words))).hexdigest())
+        return np.diff(np.concatenate([[0], np.cumsum(size[index])])[at]), ids, text
 
 
 @lru_cache(maxsize=2)
@@ -181,8 +194,9 @@ def encode_documents(docs: DataFrame, ranks: str, id_column: str = "doc_id", tex
     """
 
     def work(batch: pa.RecordBatch):
-        values = byte_bpe(ranks).texts(batch.column(1).to_pylist())
-        yield {"id": batch.column(0), "ids": [b"".join([v[0] for v in t]) for t in values]}
+        ids, n = byte_bpe(ranks).ids(batch.column(1))
+        ends = np.cumsum(n)
+        yield {"id": batch.column(0), "ids": [ids[a:b].tobytes() for a, b in zip(ends - n, ends)]}
 
     return map_text(_rows(docs, id_column, text_column), work, "id long, ids binary").withColumnRenamed("id", id_column)
 
@@ -205,12 +219,8 @@ def digest_documents(docs: DataFrame, ranks: str, id_column: str = "doc_id", tex
     """
 
     def work(batch: pa.RecordBatch):
-        n, ids, decoded = [], [], []
-        for values in byte_bpe(ranks).texts(batch.column(1).to_pylist()):
-            n.append(sum([len(v[0]) for v in values]) // 4)
-            ids.append(hashlib.sha256("".join([v[2] for v in values])[1:].encode()).hexdigest())
-            decoded.append(hashlib.sha256(b"".join([v[1] for v in values])).hexdigest())
-        yield {"id": batch.column(0), "n_tokens": pa.array(n, pa.int64()), "ids_sha256": ids, "decoded_sha256": decoded}
+        n, ids, decoded = byte_bpe(ranks).digests(batch.column(1))
+        yield {"id": batch.column(0), "n_tokens": n, "ids_sha256": ids, "decoded_sha256": decoded}
 
     schema = "id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return map_text(_rows(docs, id_column, text_column), work, schema).withColumnRenamed("id", id_column)

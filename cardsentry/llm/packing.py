@@ -45,12 +45,13 @@ def pack(docs: DataFrame, tokenizer: str, max_length: int = 1024, end_id: int =
     """
 
     def work(batch: pa.RecordBatch):
-        encoded = [ids + end_id.to_bytes(4, "little") for ids in word_tokenizer(tokenizer).encode(batch.column(1).to_pylist())]
-        n = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        ids, n = word_tokenizer(tokenizer).encode(batch.column(1))
+        ids = np.insert(ids, np.cumsum(n), end_id)
+        n = n + 1
         doc, start, length = binary_pieces(n, max_length)
         offsets = np.concatenate([[0], np.cumsum(length * 4)])
-        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(encoded))])
-        yield {"id": batch.column(0).take(pa.array(doc)), "start": start, "length": length, "ids": ids.cast(pa.binary()), "doc_tokens": n[doc]}
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        yield {"id": batch.column(0).take(pa.array(doc)), "start": start, "length": length, "ids": pieces.cast(pa.binary()), "doc_tokens": n[doc]}
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     pieces = map_text(rows, work, "id long, start long, length long, ids binary, doc_tokens long")

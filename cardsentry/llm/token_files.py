@@ -38,9 +38,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in (s for b in batches for s in slices(b)):
-            ids = [b + end_id.to_bytes(4, "little") for b in word_tokenizer(tokenizer).encode(batch.column(1).to_pylist())]
-            n = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            words, first, blocks = simple8b.encode(np.frombuffer(b"".join(ids), np.uint32), n)
+            ids, n = word_tokenizer(tokenizer).encode(batch.column(1))
+            ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
+            words, first, blocks = simple8b.encode(ids, n)
             block = np.concatenate([[0], np.cumsum(blocks)])
             cut = np.append(first, len(words))[block]
             columns = [

@@ -12,6 +12,7 @@ import math
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ class UnigramCounter:
         self._automaton.make_automaton()
         self._single = {p for p in pieces if len(p) == 1}
         self._unknown = min(pieces.values()) - UNKNOWN_PENALTY
-        self._words = SpacedWords(lambda words: [self.count_marked(SPACE + w[w[:1] == " " :].replace(" ", SPACE)) for w in words])
+        self._words = SpacedWords(lambda words: [self.count_marked(SPACE + w[w[:1] == " " :].replace(" ", SPACE)) for w in words], 0)
 
     def count_marked(self, text: str) -> int:
         """The number of pieces on the best path through ``text``, whose spaces are marks already."""
@@ -81,9 +82,10 @@ class UnigramCounter:
         close(len(text))
         return count[-1]
 
-    def counts(self, texts: list[str | None]) -> list[int]:
+    def counts(self, texts: pa.Array) -> np.ndarray:
         """Each text's number of tokens; a null or empty text has none."""
-        return list(map(sum, self._words.values(texts)))
+        values, index, at = self._words.look_up(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(np.array(values, np.int64)[index])])[at])
 
 
 @lru_cache(maxsize=2)
@@ -99,7 +101,7 @@ def count_tokens(docs: DataFrame, pieces: str, id_column: str = "doc_id", text_c
     """
 
     def work(batch: pa.RecordBatch):
-        yield {"id": batch.column(0), "n_tokens": pa.array(unigram_counter(pieces).counts(batch.column(1).to_pylist()), pa.int64())}
+        yield {"id": batch.column(0), "n_tokens": unigram_counter(pieces).counts(batch.column(1))}
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     return map_text(rows, work, "id long, n_tokens long").withColumnRenamed("id", id_column)

@@ -2,7 +2,8 @@
 
 A byte-level or word-level BPE never joins bytes across a space between two
 visible characters, so a text's ids are its words' ids in a row.  The words'
-ids are remembered; what is left to do for a text is a split and a join.
+ids are remembered; what is left to do for a batch of texts is to find its
+distinct words and to put their ids in order.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Words remembered per worker in each of two generations.
 REMEMBERED = 400_000
 
@@ -58,11 +63,13 @@ class SpacedWords:
 
     ``compute`` takes pieces: one that starts with a space is the start of a
     text (that space is only its mark); any other has a space before it in the
-    text.  It returns one value per piece.  Texts are only cut at spaces
+    text.  It returns one value per piece, ``nothing`` being that of no text.  Texts are only cut at spaces
     between two visible characters.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    def __init__(self, compute: Callable[[list[str]], Iterable], nothing: object):
+        self._nothing = nothing
+
         def plain(pieces: list[str]) -> list:
             good = [p for p in pieces if _visible(p[1:] if p[:1] == " " else p)]
             known = dict(zip(good, compute(good)))
@@ -70,18 +77,41 @@ class SpacedWords:
 
         self._plain, self._any = WordMemo(plain), WordMemo(compute)
 
-    def values(self, texts: list[str | None]) -> list[list]:
-        """For each text the values of its pieces in order; none for a null or empty text."""
-        cut = [_pieces(t.split(" ")) if t else [] for t in texts]
-        self._plain.learn(set().union(*cut))
-        out = [list(map(self._plain.__getitem__, c)) for c in cut]
-        odd = [i for i, values in enumerate(out) if None in values]
-        if odd:
-            cut = [_pieces(re.split(r"(?<=\S) (?=\S)", texts[i])) for i in odd]
+    def look_up(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+        """The values of the distinct pieces of ``texts``, each piece's place among them, and each text's first piece.
+
+        A null or empty text has no pieces.
+        """
+        filled = np.flatnonzero(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        counts = np.zeros(len(texts), np.int64)
+        if not len(filled):
+            return [], counts[:0], np.zeros(len(texts) + 1, np.int64)
+        split = pc.split_pattern(texts.take(pa.array(filled)), " ")
+        at = split.offsets.to_numpy().astype(np.int64)
+        pieces = split.values.slice(at[0], at[-1] - at[0])
+        at -= at[0]
+        starts = pc.binary_join_element_wise("", pieces.take(pa.array(at[:-1])), " ")
+        coded = pa.concat_arrays([pieces, starts]).dictionary_encode()
+        index = coded.indices.to_numpy().astype(np.int64)
+        index[at[:-1]] = index[len(pieces) :]
+        index = index[: len(pieces)]
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._plain.learn(set(words))
+        values = list(map(self._plain.__getitem__, words))
+        whole = np.fromiter((v is not None for v in values), bool, len(values))
+        values = [self._nothing if v is None else v for v in values]
+        odd = np.flatnonzero(np.add.reduceat(~whole[index], at[:-1], dtype=np.int64))
+        if len(odd):
+            parts = [index[a:b] for a, b in zip(at, at[1:])]
+            cut = [_pieces(re.split(r"(?<=\S) (?=\S)", text)) for text in texts.take(pa.array(filled[odd])).to_pylist()]
             self._any.learn(set().union(*cut))
-            for i, c in zip(odd, cut):
-                out[i] = list(map(self._any.__getitem__, c))
-        return out
+            for i, c in zip(odd.tolist(), cut):
+                parts[i] = np.arange(len(values), len(values) + len(c))
+                values += map(self._any.__getitem__, c)
+            index, counts[filled] = np.concatenate(parts), list(map(len, parts))
+        else:
+            counts[filled] = np.diff(at)
+        return values, index, np.concatenate([[0], np.cumsum(counts)])
 
 
 class WordTokenizer:
@@ -94,7 +124,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._by_word = _cuts_at_spaces(json.loads(self._tokenizer.to_str()))
-        self._words = SpacedWords(self._encode_words)
+        self._words = SpacedWords(self._encode_words, b"")
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -102,11 +132,23 @@ class WordTokenizer:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         return self._whole([w[1:] if w[:1] == " " else f" {w}" for w in words])
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row as unsigned 32-bit integers, and each text's number of ids; null counts as empty."""
         if not self._by_word:
-            return self._whole([t or "" for t in texts])
-        return list(map(b"".join, self._words.values(texts)))
+            ids = self._whole([t or "" for t in texts.to_pylist()])
+            return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        values, index, at = self._words.look_up(texts)
+        return gather(values, index, at)
+
+
+def gather(values: list[bytes], index: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Puts together the ids of each piece of ``look_up``; returns them with each text's number of ids."""
+    size = np.fromiter(map(len, values), np.int64, len(values)) // 4
+    start, length = (np.cumsum(size) - size)[index], size[index]
+    ends = np.concatenate([[0], np.cumsum(length)])
+    place = np.repeat(start - ends[:-1], length)
+    place += np.arange(len(place))
+    return np.frombuffer(b"".join(values), np.uint32)[place], np.diff(ends[at])
 
 
 def _cuts_at_spaces(config: dict) -> bool:
