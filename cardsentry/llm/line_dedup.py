@@ -5,17 +5,20 @@ lines within ``edits`` changes of each other, every line is cut into ``edits``
 + 1 segments: two such lines share at least one whole segment at nearly the
 same place.  Each line looks up the substrings of its own that could be a
 segment of a line of its length or up to ``edits`` shorter.  Only keys met by
-different lines go on; their lines are fetched and verified by a banded
-bit-parallel edit distance.
+different lines go on; the lines of a key are fetched to one place and verified
+by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.llm.buckets import meetings, runs
 from cardsentry.llm.components import broadcast_if_small, components
 from cardsentry.llm.text_batches import map_text, mix, span_hashes, utf8
 from cardsentry.session import materialize, table_path
@@ -23,6 +26,8 @@ from cardsentry.session import materialize, table_path
 EDITS = 2
 #: Shorter lines must be equal: two changes in a few characters make another line.
 MIN_FUZZY_CHARS = 20
+#: Lines of one key compared at once; more are split, and every two of their parts meet.
+BLOCK = 2000
 
 
 def _line_spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -120,25 +125,48 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(levels[edits] >> (len(a) - len(b) + edits) & 1)
 
 
+def _links(lines: list[str], own: np.ndarray, parts: np.ndarray | None, edits: int) -> list[tuple[int, int]]:
+    """Pairs of indices that connect exactly the lines within ``edits`` changes, of which one has the key as its own segment.
+
+    A change moves at most two characters between the letter counts of two
+    lines, so lines whose counts differ by more are told apart at once.
+    """
+    letters = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), np.uint32) % 64, minlength=64) for x in lines]).astype(np.int32)
+    label, out = np.arange(len(lines)), []
+    for i in np.flatnonzero(own).tolist():
+        near = np.abs(letters - letters[i]).sum(axis=1) <= 2 * edits
+        if parts is not None:
+            near &= parts != parts[i]
+        for j in np.flatnonzero(near).tolist():
+            if label[j] != label[i] and within_edits(lines[i], lines[j], edits):
+                out.append((i, j))
+                label[label == label[j]] = label[i]
+    return out
+
+
 def similar_lines(rows: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different line hashes whose lines are within ``edits`` changes: columns ``a`` and ``b``."""
+    """Links between different line hashes: columns ``a`` and ``b``; they connect all lines within ``edits`` changes."""
     keys = materialize(segment_keys(rows.select("text"), edits))
     met = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("segment").alias("segment"))
     met = materialize(met.where("low <> high and segment").select("key"))
-    live = keys.join(broadcast_if_small(met), "key").distinct()
-    pairs = live.where("segment").select("key", F.col("hash").alias("a")).join(live.select("key", F.col("hash").alias("b")), "key").where("a <> b")
-    pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    places = materialize(lines.join(broadcast_if_small(materialize(wanted)), "hash").groupBy("hash").agg(F.min(F.struct("id", "line")).alias("at")).select("hash", "at.*"))
+    live = keys.join(broadcast_if_small(met), "key").groupBy("key", F.col("hash").alias("item")).agg(F.max("segment").alias("own"))
+    live = materialize(live)
+    wanted = materialize(live.select(F.col("item").alias("hash")).distinct())
+    places = lines.join(broadcast_if_small(wanted), "hash").groupBy("hash").agg(F.min(F.struct("id", "line")).alias("at"))
+    places = materialize(places.select("hash", "at.*"))
     texts = rows.join(broadcast_if_small(places), "id").select("hash", F.lower(F.trim(_line(F.col("text"), F.col("line")))).alias("text"))
-    texts = materialize(texts.groupBy("hash").agg(F.max("text").alias("text")))
-
-    def verify(batch: pa.RecordBatch):
-        good = [within_edits(a, b, edits) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-        yield {"a": batch.column(0).filter(pa.array(good)), "b": batch.column(1).filter(pa.array(good))}
-
-    both = pairs.join(texts.select(F.col("hash").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("hash").alias("b"), F.col("text").alias("text_b")), "b")
-    return map_text(both.select("a", "b", "text_a", "text_b"), verify, "a long, b long")
+    texts = texts.groupBy(F.col("hash").alias("item")).agg(F.max("text").alias("text"))
+    placed = meetings(live, BLOCK).join(texts, "item").select("bucket", "part", "across", "item", "own", "text")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in runs(batches):
+            own, item = (bucket.column(c).to_numpy() for c in ("own", "item"))
+            parts = bucket.column("part").to_numpy() if bucket.column("across")[0].as_py() else None
+            found = np.array(_links(bucket.column("text").to_pylist(), own, parts, edits), np.int64).reshape(-1, 2)
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(item[found[:, 0]]), pa.array(item[found[:, 1]])], names=["a", "b"])
+
+    return placed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(join, "a long, b long")
 
 
 def _line(text: Column, number: Column) -> Column:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.llm.buckets import meetings, runs
 from cardsentry.llm.components import components
 from cardsentry.llm.text_batches import map_text, mix, shingle_sets
 from cardsentry.session import materialize, table_path
@@ -110,21 +111,13 @@ def similar_sets(docs: DataFrame, percent: int = 80, id_column: str = "doc_id",
     with_words = described.where("n > 0 and id is not null")
     same = with_words.groupBy("n", "s1", "s2").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
     distinct = materialize(same)
-    buckets = distinct.select("first", F.posexplode("keys").alias("f", "key"))
-    sizes = buckets.groupBy("f", "key").agg(F.count("*").alias("in_bucket")).where("in_bucket > 1")
-    parts = F.ceil(F.col("in_bucket") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("first"), parts).cast("int")
-    placed = buckets.join(sizes, ["f", "key"]).select("first", "f", "key", part.alias("part"), parts.alias("parts"))
-    # a part meets itself and every other part; a bucket of one part is joined once
-    meeting = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least("part", j).alias("i"), F.greatest("part", j).alias("j")))
-    placed = placed.select("first", "f", "key", "part", F.explode(meeting).alias("pair"))
-    placed = placed.groupBy("first").agg(F.collect_list(F.struct("f", "key", "part", "pair")).alias("places"))  # FUNCTIONS places, times the parts
-    texts = rows.join(placed, F.col("id") == F.col("first")).select("id", F.explode("places").alias("place"), "text")
-    texts = texts.select(F.xxhash64("place.f", "place.key", "place.pair").alias("bucket"), F.col("place.part").alias("part"),
-                         (F.col("place.pair.i") != F.col("place.pair.j")).alias("across"), "id", "text")
+    members = distinct.select(F.col("first").alias("item"), F.posexplode("keys").alias("f", "k")).select("item", F.struct("f", "k").alias("key"))
+    placed = meetings(members, BLOCK)
+    placed = placed.groupBy("item").agg(F.collect_list(F.struct("bucket", "part", "across")).alias("places"))  # FUNCTIONS places, times the parts
+    texts = rows.join(placed, F.col("id") == F.col("item")).select("id", F.explode("places").alias("place"), "text").select("place.*", "id", "text")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in _runs(batches):
+        for bucket in runs(batches):
             sets, ids = [], bucket.column("id").to_pylist()
             for text in bucket.column("text").chunks:
                 h, at = shingle_sets(text, WIDTH)
@@ -141,22 +134,6 @@ def similar_sets(docs: DataFrame, percent: int = 80, id_column: str = "doc_id",
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each bucket, from batches ordered by bucket."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        key = batch.column(0).to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                if held and held[-1].column(0)[0].as_py() != key[a]:
-                    yield pa.Table.from_batches(held)
-                    held = []
-                held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, at a shingle similarity of 0.8."""
     return similar_sets(spark.read.parquet(table_path(data_dir, "documents")))

@@ -15,8 +15,18 @@ BLOCK = 1024
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1], np.int64)
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 64], np.int64)
 _ESCAPE = 14
+_SMALL = 1 << 16
 _LIMITS = np.array([1 << int(w) for w in WIDTHS[:-1]], np.uint64)
 
+_NEED = np.searchsorted(_LIMITS, np.arange(_SMALL, dtype=np.uint64), side="right").astype(np.int8)
+
+
+def _needed(ids: np.ndarray) -> np.ndarray:
+    """The densest selector that holds each id; small ids are looked up."""
+    if ids.max(initial=0) < _SMALL:
+        return _NEED[ids]
+    return np.searchsorted(_LIMITS, ids, side="right").astype(np.int8)
+
 
 def encode(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes several sequences of ids, stored one after the other in ``ids``.
@@ -33,13 +43,20 @@ def encode(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray
     width = BLOCK + int(COUNTS[0])  # room for a last word that is not full
     grid = np.zeros((total, width), np.uint64)
     grid[np.arange(width) < size[:, None]] = ids
-    need = np.searchsorted(_LIMITS, grid[:, :BLOCK], side="right").astype(np.int8)
-    place = np.arange(BLOCK, dtype=np.int16)
+    need = np.zeros((total, BLOCK), np.int8)
+    need[np.arange(BLOCK) < size[:, None]] = _needed(ids)
     best = np.full((total, BLOCK), _ESCAPE, np.int8)
     for choice in range(_ESCAPE - 1, -1, -1):  # a later, denser choice replaces an earlier one where it fits
-        wider = np.where(need > choice, place, np.int16(2 * BLOCK))
-        next_wider = np.minimum.accumulate(wider[:, ::-1], axis=1)[:, ::-1]
-        best[next_wider - place >= COUNTS[choice]] = choice
+        if COUNTS[choice] == 1:
+            best[need <= choice] = choice
+            continue
+        fits = np.pad(need <= choice, ((0, 0), (0, int(COUNTS[choice]))), constant_values=True)
+        run, held = fits, 1  # run: this many ids from here on fit; doubled until it spans the word
+        while held < COUNTS[choice]:
+            step = min(held, int(COUNTS[choice]) - held)
+            run = run[:, :-step] & run[:, step:]
+            held += step
+        best[run[:, :BLOCK]] = choice
     first = np.zeros((total, BLOCK), bool)
     at, live = np.zeros(total, np.int64), np.arange(total)
     while len(live):  # all blocks move on by one word at a time
@@ -50,14 +67,15 @@ def encode(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray
     choice = best[row, column].astype(np.int64)
     slot = np.cumsum(1 + (choice == _ESCAPE)) - 1 - (choice == _ESCAPE)
     words = np.zeros(int(slot[-1]) + 1 + int(choice[-1] == _ESCAPE), np.uint64)
-    words[slot] = (choice + 1).astype(np.uint64) << np.uint64(60)
+    flat, start = grid.ravel(), row * width + column
     for c in np.unique(choice):
         pick = np.flatnonzero(choice == c)
         if c == _ESCAPE:
-            words[slot[pick] + 1] = grid[row[pick], column[pick]]
-        else:
-            for i in range(COUNTS[c]):
-                words[slot[pick]] |= grid[row[pick], column[pick] + i] << np.uint64(i * WIDTHS[c])
+            words[slot[pick] + 1] = flat[start[pick]]
+        word = np.full(len(pick), np.uint64(c + 1) << np.uint64(60))
+        for i in range(COUNTS[c] if c != _ESCAPE else 0):
+            word |= flat[start[pick] + i] << np.uint64(i * WIDTHS[c])
+        words[slot[pick]] = word
     return words, slot[np.searchsorted(row, np.arange(total))], blocks
 
 
