@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered per worker in each of two generations.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class WordMemo(dict):
