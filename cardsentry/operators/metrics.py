@@ -132,14 +132,16 @@ def pr_auc(scored: DataFrame, group_cols: Sequence[str], label: str = LABEL, sco
     counts (tp - pos_t, fp - neg_t), so each trapezoid is computed from its own
     row without a lag over an ordered group.
     """
-    pts = threshold_points(scored, group_cols, label, score)
+    counts = score_counts(scored, group_cols, label, score)
+    pts = running_totals(counts, group_cols, score, ["pos", "neg"], order_key(score), descending=True)
+    pts = pts.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     prev_tp = F.col("tp") - F.col("pos")
     prev_fp = F.col("fp") - F.col("neg")
     prev_prec = F.when(prev_tp + prev_fp == F.lit(0), prec).otherwise(prev_tp / (prev_tp + prev_fp))
     area = F.col("pos").cast("double") * (prec + prev_prec) / F.lit(2.0)
     per_group = pts.groupBy(*group_cols).agg(
-        F.first("P").alias("positives"), F.sum(area).alias("_area")
+        F.sum("pos").alias("positives"), F.sum(area).alias("_area")
     )
     return per_group.select(
         *group_cols,
@@ -233,9 +235,10 @@ def calibration(
     One aggregation, combined map-side.
     """
     b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    exact = F.col(score).try_cast("decimal(18,12)")  # a decimal sum does not depend on the order of rows
     per_bin = scored.groupBy(*group_cols, b.alias("bin")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.avg(score).alias("mean_score"),
+        ratio(F.sum(exact).cast("double"), F.count(exact)).alias("mean_score"),
         F.avg(F.col(label).cast("double")).alias("fraud_rate"),
     )
     return per_bin.select(

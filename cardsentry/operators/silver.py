@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators.quality import is_valid
@@ -31,15 +31,9 @@ def keep_first_copy(
     NaN equals NaN and -0.0 equals 0.0.
     """
     business = [c for c in df.columns if c != lineage and c not in ignore]
-    files = df.select(lineage).distinct()
-    ranked_files = files.select(
-        lineage, F.row_number().over(Window.orderBy(lineage)).alias("_file_pos")
-    )
-    positioned = df.join(ranked_files, lineage).drop(lineage)
-    first = positioned.groupBy(*business).agg(F.min("_file_pos").alias("_file_pos"))
-    out = first.join(ranked_files, "_file_pos").drop("_file_pos")
-    order = [c for c in df.columns if c not in ignore]
-    return out.select(*order)
+    # The hash in front makes the aggregate's sort compare one long instead of every column.
+    first = df.groupBy(F.xxhash64(*business).alias("_hash"), *business).agg(F.min(lineage).alias(lineage))
+    return first.select(*[c for c in df.columns if c not in ignore])
 
 
 def silver_rows(

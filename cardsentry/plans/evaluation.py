@@ -308,7 +308,7 @@ CALIBRATION_BINS_SQL = f"""
 WITH h AS (SELECT * FROM ({DISTINCT_SCORES_SQL}) WHERE fold IS NULL),
 b AS (SELECT model, CAST(least(floor(prob_one * 10), 9) AS INTEGER) AS bin, prob_one, "Class" FROM h)
 SELECT model, bin, bin / 10.0 AS bin_low, (bin + 1) / 10.0 AS bin_high, count(*) AS rows,
-       avg(prob_one) AS mean_score, avg("Class"::DOUBLE) AS fraud_rate
+       sum(prob_one::DECIMAL(18, 12))::DOUBLE / count(*) AS mean_score, avg("Class"::DOUBLE) AS fraud_rate
 FROM b GROUP BY model, bin
 """
 

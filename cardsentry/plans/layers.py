@@ -132,7 +132,7 @@ def merge_into_silver(
             cond = term if cond is None else cond & term
         fresh = fresh.join(known, cond, "left_anti")
     stamp = merged_at or _now()
-    table.write(fresh.withColumn(SILVER_AT, F.lit(stamp).cast("timestamp")), F.lit(batch_id))
+    table.write(fresh.withColumn(SILVER_AT, F.lit(stamp).cast("timestamp")), F.lit(batch_id), [batch_id])
 
 
 @dataclass

@@ -21,9 +21,13 @@ from cardsentry.session import run_dir
 
 
 def ingest_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads every raw export batch (one per file) into a new bronze table and returns it."""
-    table = BatchTable(spark, f"{run_dir(spark, 'bronze')}/bronze")
-    ingest_batches(transactions(spark, data_dir), table)
+    """Loads every raw export batch (one per file) into a new bronze table and returns it.
+
+    The rows loaded per batch are stored beside the table, as ``rows_per_batch``.
+    """
+    base = run_dir(spark, "bronze")
+    table = BatchTable(spark, f"{base}/bronze")
+    ingest_batches(transactions(spark, data_dir), table).write.parquet(f"{base}/rows_per_batch")
     return read_bronze(table)
 
 
@@ -38,34 +42,34 @@ def retry_batch_idempotent(spark: SparkSession, data_dir: str, retried: int = 3)
 
 
 def clean_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans the raw table (as bronze) into a silver snapshot and returns the stored silver."""
-    path = f"{run_dir(spark, 'silver')}/silver"
-    run = clean_to_silver(transactions(spark, data_dir), path)
-    return run.silver
+    """Cleans the raw table (as bronze) into a silver snapshot and returns the stored silver.
 
+    The run's data-quality row is stored beside it, as ``quality``.
+    """
+    base = run_dir(spark, "silver")
+    run = clean_to_silver(transactions(spark, data_dir), f"{base}/silver")
+    run.summary.write.parquet(f"{base}/quality")
+    return run.silver
 
-def merge_batch_into_silver(spark: SparkSession, data_dir: str, chunks: int = 8) -> DataFrame:
-    """Merges the raw batches into silver in file order, a chunk of consecutive files at a time.
 
-    Merging consecutive files together gives the same silver as merging them
-    one by one: within a chunk the smallest file name wins, as it would have
-    been merged first.
-    """
+def merge_batch_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the raw batches into silver one export file at a time, in file order."""
     raw = transactions(spark, data_dir)
-    files = sorted(r[0] for r in raw.select(LINEAGE).distinct().collect())
     table = BatchTable(spark, f"{run_dir(spark, 'silver_merge')}/silver")
-    size = max(1, -(-len(files) // chunks))
-    for i in range(0, len(files), size):
-        part = files[i : i + size]
-        merge_into_silver(raw.where(F.col(LINEAGE).isin(*part)), table, f"chunk-{i // size:05d}")
+    for i, row in enumerate(raw.select(LINEAGE).distinct().orderBy(LINEAGE).collect()):
+        merge_into_silver(raw.where(F.col(LINEAGE) == F.lit(row[0])), table, f"file-{i:08d}")
     return table.read().select(*RAW_COLUMNS, SILVER_AT)
 
 
 def build_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits silver 80/20, fits amount scaling on train rows, writes and returns gold rows."""
+    """Splits silver 80/20, fits amount scaling on train rows, writes and returns gold rows.
+
+    Silver, skipped and gold rows per split are stored beside them, as ``row_counts``.
+    """
     base = run_dir(spark, "gold")
     silver = clean_to_silver(transactions(spark, data_dir), f"{base}/silver").silver.drop(SILVER_AT)
     run = build_gold(silver, f"{base}/gold", f"{base}/feature_building", feature_roles(spark, data_dir))
+    run.counts.write.parquet(f"{base}/row_counts")
     return run.gold
 
 

@@ -41,8 +41,6 @@ RAW_COLUMNS = RAW_SCHEMA.fieldNames()
 # Every raw column except the file a row came in: the identity of a transaction.
 BUSINESS_COLUMNS = [c for c in RAW_COLUMNS if c != LINEAGE]
 
-BRONZE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(INGESTED_AT, T.TimestampType())])
-SILVER_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(SILVER_AT, T.TimestampType())])
 
 # Models scored in the stored score table, and its columns.
 MODEL = "model"

@@ -43,7 +43,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` below the shared folder."""
     base = shared_dir(spark)
     path = f"{base.rstrip('/')}/cardsentry/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
+    local = (spark.sparkContext.master or "").startswith("local")
+    if local and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 

@@ -52,7 +52,7 @@ def read_raw_csv(
         bad = F.lit(False)
         for field in schema.fields:
             src = F.col(field.name)
-            cast = src.cast(field.dataType)
+            cast = src.try_cast(field.dataType)
             bad = bad | (src.isNotNull() & cast.isNull())
             cols.append(cast.alias(field.name))
         return raw.select(
@@ -62,7 +62,10 @@ def read_raw_csv(
         )
     full = T.StructType(schema.fields + [T.StructField(CORRUPT_COL, T.StringType())])
     df = reader.schema(full).option("columnNameOfCorruptRecord", CORRUPT_COL).csv(p)
-    return df.select(*schema.fieldNames(), CORRUPT_COL, F.col("_metadata.file_path").alias("_source"))
+    # Spark parses only the fields that a query needs, and sees no fault in the others.  The hash, which
+    # is never below the least integer, needs all of them, so every use of the column finds every fault.
+    parsed = F.hash(*schema.fieldNames()) >= F.lit(-(2**31))
+    return df.select(*schema.fieldNames(), F.when(parsed, F.col(CORRUPT_COL)).alias(CORRUPT_COL), F.col("_metadata.file_path").alias("_source"))
 
 
 def malformed_by_file(read: DataFrame, key: str = KEY) -> DataFrame:

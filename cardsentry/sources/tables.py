@@ -106,9 +106,12 @@ class BatchTable:
         text = json.dumps(schema.jsonValue())
         self.spark.createDataFrame([(text,)], "schema string").coalesce(1).write.mode("overwrite").text(self.schema_path)
 
-    def write(self, rows: DataFrame, batch: F.Column | str) -> None:
+    def write(self, rows: DataFrame, batch: F.Column | str, batches: list[str] | None = None) -> None:
         """Writes ``rows`` under their batch ids, replacing those batches only.
 
+        ``batches`` names the batch ids where the caller knows them; otherwise
+        they are taken from the rows.
+
         Refuses the write, with nothing stored, when the columns differ from
         the stored table's.  The ledger is updated after the data commit; a
         crash between the two only makes a restart rewrite the same batch.
@@ -126,9 +129,11 @@ class BatchTable:
             .partitionBy(BATCH_COL)
             .parquet(self.path)
         )
-        done = out.select(F.col(BATCH_COL).alias("batch")).distinct().withColumn(
-            "committed_at", F.current_timestamp()
-        )
+        if batches is None:
+            ids = out.select(F.col(BATCH_COL).alias("batch")).distinct()
+        else:
+            ids = self.spark.createDataFrame([(b,) for b in batches], "batch string").coalesce(1)
+        done = ids.withColumn("committed_at", F.current_timestamp())
         done.write.mode("append").parquet(self.ledger_path)
 
     def loaded_batches(self) -> DataFrame:
@@ -154,14 +159,17 @@ class BatchTable:
             return self.spark.createDataFrame([], stored)
 
     def read(self, with_batch: bool = False) -> DataFrame:
-        """The stored rows; ``with_batch`` keeps the batch id column."""
-        stored = stored_schema(self.spark, self.path)
+        """The stored rows; ``with_batch`` keeps the batch id column.
+
+        A table whose batches had no rows so far is empty, with its recorded schema.
+        """
+        stored, files = self.schema(), stored_schema(self.spark, self.path)
         if stored is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = T.StructType(
             [f for f in stored.fields if f.name != BATCH_COL] + [T.StructField(BATCH_COL, T.StringType())]
         )
-        df = self.spark.read.schema(schema).parquet(self.path)
+        df = self.spark.createDataFrame([], schema) if files is None else self.spark.read.schema(schema).parquet(self.path)
         return df if with_batch else df.drop(BATCH_COL)
 
 
@@ -170,14 +178,6 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def append_checked(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Appends ``df`` to the table at ``path`` (creating it), refusing schema drift."""
-    stored = stored_schema(spark, path, fmt)
-    if stored is not None:
-        check_schema(df.schema, stored)
-    df.write.mode("append").format(fmt).save(path)
-
-
 def read_layer(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
     """A stored layer: the table at path ``name`` when one is there, else the catalog table ``name``."""
     if stored_schema(spark, name, fmt) is not None:

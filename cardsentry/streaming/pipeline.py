@@ -122,20 +122,17 @@ def start_quality_by_file(stream: DataFrame, report_path: str, checkpoint: str,
 
 
 def start_model_metrics(
-    scores: DataFrame, result_path: str, checkpoint: str, late_copy_delay: str = "1 day", available_now: bool = True
+    scores: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps every model's confusion counts per fold up to date as scores stream in.
 
-    Retried copies of a score are equal on every column, scoring time
-    included, so a streaming deduplication on (model, transaction, scoring
-    time) with a watermark on the scoring time counts each score once while
-    its state is dropped once the watermark passes.  The counts are a
-    stateful streaming aggregation; each trigger rewrites the whole (small)
-    result, so a re-run trigger changes nothing.
+    A score counts once per model and transaction, however late it or a retried
+    copy of it arrives; the state therefore holds every scored transaction's key.
+    The counts are a stateful streaming aggregation; each trigger rewrites the
+    whole (small) result, so a re-run trigger changes nothing.
     """
     y, p = F.col(LABEL), F.col("prediction")
-    timed = scores.withColumn("_scored_ts", F.col("scored_at").cast("timestamp"))
-    once = timed.withWatermark("_scored_ts", late_copy_delay).dropDuplicates(["model", KEY, "_scored_ts"])
+    once = scores.dropDuplicates(["model", KEY])
     counts = once.groupBy("model", "fold").agg(
         F.count_if((y == F.lit(1)) & (p == F.lit(1.0))).cast("bigint").alias("tp"),
         F.count_if((y == F.lit(0)) & (p == F.lit(1.0))).cast("bigint").alias("fp"),
