@@ -1,6 +1,6 @@
 """Command line: run the production job from raw export files to a saved, evaluated model.
 
-    python -m cardsentry <data_dir> [--grid-id N] [--selection-record PATH]
+    python -m cardsentry <data_dir> [--exports PATH | --table NAME] [--grid-id N | --selection-record PATH]
 
 Prints the holdout metrics as JSON and exits with status 0; exits with status
 1 naming the stage when a stage fails (later stages do not run).
@@ -14,21 +14,22 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cardsentry.plans.training import PRODUCTION_GRID_ID, StageError, run_end_to_end, selected_grid_id
+from cardsentry.plans.training import PRODUCTION_GRID_ID, StageError, run_end_to_end
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cardsentry", description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
-    parser.add_argument("--grid-id", type=int, default=None)
-    parser.add_argument("--selection-record", default=None)
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--exports", help="CSV export files, or their folder, instead of the stored transactions")
+    source.add_argument("--table", help="path or catalog name of the table of raw transactions")
+    settings = parser.add_mutually_exclusive_group()
+    settings.add_argument("--grid-id", type=int, default=PRODUCTION_GRID_ID)
+    settings.add_argument("--selection-record")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("cardsentry").getOrCreate()
-    grid_id = args.grid_id
-    if grid_id is None:
-        grid_id = selected_grid_id(spark, args.selection_record) if args.selection_record else PRODUCTION_GRID_ID
     try:
-        row = run_end_to_end(spark, args.data_dir, grid_id).first()
+        row = run_end_to_end(spark, args.data_dir, args.grid_id, args.selection_record, args.exports, args.table).first()
     except StageError as err:
         print(f"cardsentry: {err}", file=sys.stderr)
         return 1

@@ -4,7 +4,7 @@ Settings come from a tuning-grid row.  Every learner is an MLlib estimator
 trained data-parallel on the cluster, with class weights as a weight column:
 
 * boosted trees - ``GBTClassifier`` (first-order gradient boosting); a leaf
-  budget instead of a depth becomes the smallest depth with that many leaves,
+  budget instead of a depth becomes the largest depth that cannot exceed it,
   plus a minimum leaf size;
 * random forest - ``RandomForestClassifier``, bootstrap rows, square root of
   the features per split;
@@ -25,12 +25,13 @@ from dataclasses import dataclass
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators.assembly import FEATURES_COL
@@ -39,6 +40,8 @@ from cardsentry.schema import DEFAULT_SEED, LABEL, PREDICTION, PROB_ONE
 
 # MLlib's deepest tree; used where a setting asks for unlimited depth.
 MAX_TREE_DEPTH = 30
+# Rows of one partition at most while a model is fitted.
+FIT_PARTITION_ROWS = 250_000
 # Smallest leaf for a leaf-budget booster (a leaf-wise learner's usual minimum leaf size).
 LEAF_BUDGET_MIN_ROWS = 20
 
@@ -132,7 +135,7 @@ def estimator(
         depth = s.max_depth
         min_rows = 1
         if depth is None and s.max_leaves:
-            depth = max(1, math.ceil(math.log2(s.max_leaves)))
+            depth = max(1, s.max_leaves.bit_length() - 1)
             min_rows = LEAF_BUDGET_MIN_ROWS
         return GBTClassifier(
             **common,
@@ -182,6 +185,18 @@ class FittedModel:
     model: Model
 
 
+def fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in partitions and an order that follow from their content alone.
+
+    MLlib samples rows by their place in their partition, so a model would
+    otherwise change with the session's number of partitions.  Rows of equal
+    hash are equal, so their order does not matter.
+    """
+    parts = max(1, math.ceil(n_rows / FIT_PARTITION_ROWS))
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+    return hashed.repartition(parts, "_row_hash").sortWithinPartitions("_row_hash").drop("_row_hash")
+
+
 def fit(
     train: DataFrame,
     s: ModelSettings,
@@ -190,10 +205,7 @@ def fit(
     seed: int = DEFAULT_SEED,
 ) -> FittedModel:
     """Fits settings ``s`` on ``train`` (a vector feature column), weights from ``train`` only."""
-    w = ClassWeights.fit(train, s.weighting, label)
-    total = w.negatives * w.weight_neg + w.positives * w.weight_pos
-    est = estimator(s, total, features_col, label, WEIGHT_COL, seed)
-    return FittedModel(s, w, est.fit(w.apply(train, label)))
+    return fit_weighted(train, s, ClassWeights.fit(train, s.weighting, label), features_col, label, seed)
 
 
 def fit_weighted(
@@ -207,7 +219,16 @@ def fit_weighted(
     """Fits settings ``s`` on ``train`` with class weights fitted beforehand on the same rows."""
     total = weights.negatives * weights.weight_neg + weights.positives * weights.weight_pos
     est = estimator(s, total, features_col, label, WEIGHT_COL, seed)
-    return FittedModel(s, weights, est.fit(weights.apply(train, label)))
+    rows = weights.apply(train, label).select(features_col, label, WEIGHT_COL)
+    return FittedModel(s, weights, est.fit(fixed_layout(rows, weights.negatives + weights.positives)))
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The booster as it stood after ``rounds`` rounds: later rounds add trees and change none."""
+    fitted = model._java_obj
+    kind = SparkSession.active().sparkContext._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    cut = GBTClassificationModel(kind(fitted.uid(), fitted.trees()[:rounds], fitted.treeWeights()[:rounds]))
+    return cut.setFeaturesCol(model.getFeaturesCol())
 
 
 def score(model: Model, rows: DataFrame, keep: list[str]) -> DataFrame:

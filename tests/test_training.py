@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from cardsentry.operators.assembly import to_ml_vector
 from cardsentry.operators.metrics import roc_auc
 from cardsentry.plans import features as fp
 from cardsentry.plans import training as tr
+from cardsentry.plans.tables import transactions
+from cardsentry.sources.raw import CSV_OPTIONS
 
 
 def _newton_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float) -> np.ndarray:
@@ -77,22 +81,59 @@ def test_saved_feature_building_gives_the_same_rows(spark, mid_dir):
     assert a == b
 
 
-def test_forest_and_tree_floors(spark, mid_dir):
-    for job, floor in ((tr.train_random_forest_balanced, 0.90), (tr.train_decision_tree_balanced, 0.70)):
-        scored = job(spark, mid_dir).withColumn("model", F.lit("m"))
-        r = roc_auc(scored, ["model"]).first()
-        assert r.roc_auc is not None
-        if r.positives >= 20:
-            assert r.roc_auc >= floor
-        assert scored.where("prob_one < 0 OR prob_one > 1").count() == 0
+FLOORS = {"logistic_balanced": 0.90, "tree_balanced": 0.70, "forest_balanced": 0.90, "boost_weighted": 0.90, "boost_balanced": 0.90}
+
+
+@pytest.fixture(scope="module")
+def large_gold(spark, large_dir):
+    return tr.gold_frames(spark, large_dir, "floors")
+
+
+@pytest.mark.parametrize("name", FLOORS)
+def test_learners_reach_their_floor(spark, large_dir, large_gold, name):
+    settings = tr.settings_for(spark, large_dir, tr.CANDIDATE_IDS[name])
+    model = mdl.fit(large_gold.train, settings).model
+    scored = mdl.score(model, large_gold.test, ["txn_id", "Class"]).withColumn("model", F.lit(name))
+    r = roc_auc(scored, ["model"]).first()
+    assert r.positives >= 20 and r.roc_auc >= FLOORS[name]
+    assert scored.where("prob_one < 0 OR prob_one > 1").count() == 0
+    if settings.max_leaves:
+        assert max((t.numNodes + 1) // 2 for t in model.trees) <= settings.max_leaves
+
+
+@pytest.mark.parametrize("name", ["tree_balanced", "forest_balanced", "boost_weighted", "boost_balanced"])
+def test_scores_do_not_depend_on_the_partitions(spark, large_dir, large_gold, name):
+    settings = tr.settings_for(spark, large_dir, tr.CANDIDATE_IDS[name])
+    settings = replace(settings, n_estimators=min(settings.n_estimators or 1, 10), subsample=0.8)
+    scores = []
+    for parts in (4, 13):
+        model = mdl.fit(large_gold.train.repartition(parts, "txn_id"), settings).model
+        scores.append({r.txn_id: r.prob_one for r in mdl.score(model, large_gold.test, ["txn_id"]).collect()})
+    assert scores[0] == scores[1]
+
+
+def test_first_rounds_of_a_booster_equal_a_shorter_fit(spark, mid_dir):
+    gold = tr.gold_frames(spark, mid_dir, "rounds")
+    long = mdl.ModelSettings(1, "boost", n_estimators=6, max_depth=3, subsample=0.8, colsample_bytree=0.8)
+    cut = mdl.first_rounds(mdl.fit(gold.train, long).model, 3)
+    short = mdl.fit(gold.train, replace(long, n_estimators=3)).model
+    got, want = (sorted(mdl.score(m, gold.test, ["txn_id"]).collect()) for m in (cut, short))
+    assert cut.getNumTrees == 3 and got == want
 
 
 def test_end_to_end_reports_holdout_metrics(spark, mid_dir):
     row = tr.run_training_end_to_end(spark, mid_dir).first()
-    gold_test = row.tp + row.fp + row.tn + row.fn
-    assert gold_test > 0 and 0.0 <= row.roc_auc <= 1.0
-    if row.tp + row.fn >= 20:
-        assert row.roc_auc >= 0.90
+    assert row.tp + row.fp + row.tn + row.fn > 0 and 0.0 <= row.roc_auc <= 1.0
+
+
+def test_end_to_end_from_export_files_and_from_a_named_table(spark, mid_dir, tmp_path):
+    rows = transactions(spark, mid_dir)
+    rows.write.options(**CSV_OPTIONS).csv(str(tmp_path / "exports"))
+    rows.createOrReplaceTempView("exported_transactions")
+    tree = tr.CANDIDATE_IDS["tree_balanced"]
+    from_files = tr.run_end_to_end(spark, mid_dir, tree, exports=str(tmp_path / "exports")).first()
+    from_table = tr.run_end_to_end(spark, mid_dir, tree, table="exported_transactions").first()
+    assert from_files == from_table
 
 
 def test_failing_stage_stops_the_job(spark, tmp_path):
