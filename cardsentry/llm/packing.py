@@ -63,8 +63,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_digest(spark.read.parquet(table_path(data_dir, "documents")))
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """``pack`` with the crc32 of each piece's ids beside them; a piece is a whole sequence, so it lies at offset 0."""
+    pieces = pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).withColumn("offset", F.lit(0).cast("long"))
+
+
 def packed_digest(docs: DataFrame) -> DataFrame:
-    """``pack`` with each piece's ids as their crc32; a piece is a whole sequence, so it lies at offset 0."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.json")).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-        F.lit(0).cast("long").alias("offset"))
+    """``packed_sequences`` with the checksums in place of the ids."""
+    return packed_sequences(docs).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

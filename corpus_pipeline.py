@@ -33,8 +33,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the remaining documents into training sequences."""
-    return packing.packed_digest(docs)
+    """Packs the remaining documents into training sequences of token ids, each with its checksum."""
+    return packing.packed_sequences(docs)
 
 
 STAGES = [

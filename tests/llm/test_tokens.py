@@ -1,6 +1,7 @@
 """Tokenizing operators against the tokenizer libraries and exact round trips."""
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from cardsentry.llm import byte_bpe, packing, simple8b, token_files, unigram_counts
 from cardsentry.llm.word_ids import tokenizer_file, word_tokenizer
 
@@ -44,6 +46,14 @@ def test_packing_covers_every_token_once(spark, docs):
     assert packing.pack(docs.limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+def test_pipeline_stores_token_ids(spark, docs):
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    for i, text in enumerate(TEXTS):
+        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+        assert [x for p in own for x in np.frombuffer(p.ids, np.uint32)] == [*_library("byte_bpe_50k.json", text), 0]
+    assert all(p.ids_crc32 == zlib.crc32(p.ids) for p in pieces)
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, tmp_path):
     path = str(tmp_path / "ids")
     token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"))
