@@ -191,19 +191,33 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id
     return known.join(broadcast_if_small(classes), "class").select(F.col("id").alias(id_column), "line", "chars", "first_id", "first_line", "copies")
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, copy_share: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, similarity: float = 0.9) -> DataFrame:
     """``docs`` with each repeated line left only where it comes first; ``n_chars`` follows the text.
 
-    A document of which ``copy_share`` or more of the characters stand in
-    repeated lines is a copy of another document, not one that carries
-    boilerplate; it stays whole, for document-level deduplication to judge.
-    Every document keeps its row.
+    A near-copy of one other document keeps the lines that come first in that
+    one, for document-level deduplication to remove it whole; cut, it would
+    stay as a scatter of its changed lines.  It is one if, with all other
+    repeated lines cut from both, the lines they share make up ``similarity``
+    of the characters of the two together.  That is more than the 0.8 of the
+    near-duplicate search, because each changed line also changes the word
+    windows that reach into its neighbours.  Every document keeps its row.
     """
     repeated = repeated_lines(docs, edits).where("doc_id <> first_id or line <> first_line")
-    cut = materialize(repeated.groupBy("doc_id").agg(F.collect_set("line").alias("_cut"), F.sum("chars").alias("_chars")))
+    lines = repeated.groupBy("doc_id", "first_id").agg(F.collect_set(F.struct("line", "chars")).alias("lines"))
+    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"] + 1)  # with the line feed
+    other = F.when(F.col("first_id") != F.col("doc_id"), F.struct("chars", "first_id"))
+    found = materialize(lines.withColumn("chars", chars).groupBy("doc_id").agg(
+        F.sum("chars").alias("cut"), F.max(other).alias("most"), F.collect_list(F.struct("first_id", F.col("lines.line").alias("line"))).alias("sources")))
+    sizes = docs.select("doc_id", (F.length("text") + 1).alias("size")).groupBy("doc_id").agg(F.max("size").alias("size"))
+    rest = materialize(sizes.join(found.select("doc_id", "cut"), "doc_id", "left").select("doc_id", (F.col("size") - F.coalesce("cut", F.lit(0))).alias("rest")))
+    firsts = materialize(rest.join(found.select(F.col("most.first_id").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("first"), F.col("rest").alias("first_rest")))
+    pairs = found.join(rest, "doc_id").join(broadcast_if_small(firsts), F.col("most.first_id") == F.col("first"), "left")
+    copy = F.coalesce(F.col("most.chars") >= similarity * (F.col("rest") + F.col("first_rest")), F.lit(False))
+    cut = F.flatten(F.transform(F.filter("sources", lambda s: ~F.col("_copy") | (s["first_id"] != F.col("first"))), lambda s: s["line"]))
+    cut = materialize(pairs.withColumn("_copy", copy).select("doc_id", cut.alias("_cut")).where(F.size("_cut") > 0))
     joined = docs.join(broadcast_if_small(cut, 100_000), "doc_id", "left")
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_cut", i)), "\n")
-    carries = F.col("_cut").isNotNull() & (F.col("_chars") < copy_share * F.length("text"))
+    carries = F.col("_cut").isNotNull()
     joined = joined.withColumn("text", F.when(carries, kept).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(carries, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

@@ -98,13 +98,22 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r.doc_id, r.line, r.first_id, r.first_line, r.copies) for r in found} == want
 
 
-def test_boilerplate_goes_and_copies_stay_whole(spark):
+def test_no_repeated_line_outlasts_both_stages(spark):
+    rng = random.Random(9)
+    lines = [_text(rng, 12) for _ in range(60)]
+    rows = [lines[:20], lines[20:40], lines[3:6], [*lines[:2], *lines[20:22]], [*lines[:17], *lines[40:43]], [*lines[20:39], lines[50]]]
+    docs = spark.createDataFrame([(i, "\n".join(t), "en", "s", 0, "") for i, t in enumerate(rows)], SCHEMA)
+    kept = near_duplicates.keep_one_of_each(line_dedup.drop_repeated_lines(docs)).collect()
+    assert {r.doc_id: r.text for r in kept} == {0: "\n".join(rows[0]), 1: "\n".join(rows[1]), 2: "", 3: "", 4: "\n".join(lines[40:43])}
+
+
+def test_boilerplate_goes_from_copies_too(spark):
     rng = random.Random(4)
     shared, own = _text(rng, 20), [_text(rng, 60) for _ in range(3)]
     rows = [(0, f"{shared}\n{own[0]}"), (1, f"{own[1]}\n{shared}"), (2, f"{own[1]}\n{shared}"), (3, own[2]), (4, None)]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), "clash") for i, t in rows], SCHEMA)
     kept = {r.doc_id: (r.text, r.n_chars) for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert kept == {0: (rows[0][1], len(rows[0][1])), 1: (own[1], len(own[1])), 2: (rows[2][1], len(rows[2][1])), 3: (own[2], len(own[2])), 4: (None, 0)}
+    assert kept == {0: (rows[0][1], len(rows[0][1])), 1: (own[1], len(own[1])), 2: (own[1], len(own[1])), 3: (own[2], len(own[2])), 4: (None, 0)}
 
 
 def test_quality_statistics_equal_plain_counts(docs, texts):
