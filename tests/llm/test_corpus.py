@@ -129,6 +129,12 @@ def test_quality_statistics_equal_plain_counts(docs, texts):
         assert not (found[i].base_failed and found[i].kept)
 
 
+def test_copies_do_not_narrow_the_band(spark):
+    rows = [(i, "en", 900, 5000, 0, 2.0 + i / 50, i) for i in range(20)] + [(100 + i, "en", 900, 5000, 0, 2.2, 10) for i in range(80)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, word_chars long, n_repeat_words long, entropy double, text_hash long")
+    assert perplexity.judge(measured).where("not kept").count() == 0
+
+
 def test_kneser_ney_is_a_distribution():
     rng = np.random.default_rng(1)
     keys, counts = np.unique(rng.zipf(1.3, 5000) % perplexity.CLASSES**perplexity.ORDER, return_counts=True)
