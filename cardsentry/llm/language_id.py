@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.text_batches import map_text, utf8
-from cardsentry.session import table_path
+from cardsentry.session import materialize, table_path
 
 BUCKETS = 1 << 15
 LENGTHS = (1, 2, 3)
@@ -95,9 +95,13 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     return LanguageModel(tuple(table.column("lang").to_pylist()), log_prob, np.log(docs / max(docs.sum(), 1)))
 
 
-def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text",
+            carry: tuple[str, ...] = ()) -> DataFrame:
     """Adds to each row's id ``lang_pred`` and ``score``, the posterior probability of that language.
 
+    ``fit`` is the mean log-likelihood of the text's n-grams in that language,
+    ``n_grams`` their number; the columns named by ``carry`` come along.
+
     A null text, one without any letter, and any text under a model without
     languages is undetermined (``und``) with score 0.  Ties go to the first
     language in alphabetical order.
@@ -105,9 +109,9 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch):
-        model, texts = shared.value, batch.column(1)
+        model, texts = shared.value, batch.column(batch.num_columns - 1)
         n = len(texts)
-        label, score = np.full(n, UNDETERMINED, object), np.zeros(n)
+        label, score, fit, n_grams = np.full(n, UNDETERMINED, object), np.zeros(n), np.zeros(n), np.zeros(n, np.int64)
         if model.languages:
             buckets, starts = ngram_buckets(texts)
             total = np.tile(model.log_prior, (n, 1))
@@ -123,10 +127,14 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
             share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             label[lettered] = np.array(model.languages, object)[best[lettered]]
             score[lettered] = share[lettered]
-        yield {"id": batch.column(0), "lang_pred": pa.array(label.tolist(), pa.string()), "score": score}
+            n_grams = sum(np.maximum(np.diff(starts) - k + 1, 0) for k in LENGTHS)
+            fit = (total.max(axis=1) - model.log_prior[best]) / np.maximum(n_grams, 1)
+        yield {"id": batch.column(0), "lang_pred": pa.array(label.tolist(), pa.string()), "score": score, "fit": fit, "n_grams": n_grams,
+               **{name: batch.column(i) for i, name in enumerate(carry, 1)}}
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return map_text(rows, work, "id long, lang_pred string, score double").withColumnRenamed("id", id_column)
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), *carry, F.col(text_column).cast("string").alias("text"))
+    carried = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in carry)
+    return map_text(rows, work, "id long, lang_pred string, score double, fit double, n_grams long" + carried).withColumnRenamed("id", id_column)
 
 
 def held_out(id_column: str = "doc_id"):
@@ -141,17 +149,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
+def keep_identified(docs: DataFrame, min_score: float = 0.0, gap: float = 2.0) -> DataFrame:
     """The rows of ``docs`` whose language can be told from their text, after learning from their own labels.
 
-    Rejected are null texts, texts without a letter, and those whose best
-    language is less likely than ``min_score``; by default a short text that
-    fits several languages stays.  Without any labelled row nothing can be
-    judged and all rows stay.  Rows with equal ids share one verdict: they
-    stay if one of them is good; rows with a null id go.
+    Rejected are null texts, texts without a letter, those whose best language
+    is less likely than ``min_score``, and those that fit even that language
+    badly, such as keyboard junk, code and languages without a label: their
+    mean log-likelihood per n-gram lies more than ``gap`` below the median of
+    the language's labelled texts (copies count once), or four times the
+    distance of the quartiles if that is more.  Short texts get more room, as
+    their mean varies by chance.  Without any labelled row nothing can be
+    judged and all rows stay.
     """
     model = fit(docs)
     if not model.languages:
         return docs
-    good = predict(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc_id")
-    return docs.join(good.distinct(), "doc_id", "left_semi")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "lang", "text"))
+    asked = rows.withColumn("_text", F.xxhash64("text")).withColumn("_labelled", F.col("lang").isNotNull())
+    found = materialize(predict(asked, model, "_row", carry=("_text", "_labelled")).where(F.col("lang_pred") != UNDETERMINED))
+    texts = found.where("_labelled").groupBy("lang_pred", "_text").agg(F.min("fit").alias("fit"))
+    bands = texts.groupBy("lang_pred").agg(F.percentile_approx("fit", [0.25, 0.5, 0.75], 10_000).alias("q"))
+    room = F.greatest(F.lit(gap), 4 * (F.col("q")[2] - F.col("q")[0])) + 25 / F.sqrt("n_grams")
+    fits = F.coalesce(F.col("fit") >= F.col("q")[1] - room, F.lit(True))
+    good = found.join(F.broadcast(bands), "lang_pred", "left").where(fits & (F.col("score") >= min_score)).select("_row")
+    return rows.join(good.distinct(), "_row", "left_semi").select(docs.columns)

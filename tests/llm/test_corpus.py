@@ -155,6 +155,14 @@ def test_language_is_learned_from_text(spark):
     assert {r.lang_pred for r in language_id.predict(asked, language_id.fit(train.limit(0))).collect()} == {"und"}
 
 
+def test_text_of_no_learned_language_goes(spark):
+    rng = random.Random(10)
+    rows = [(i, _text(rng, rng.randint(5, 90)), "en" if i % 3 else None) for i in range(60)]
+    junk = ["asdf jkl; qwzx vbnm " * 9, "if (k[i] != 0) { x->q = fn(&y, 0x1F); }\n" * 6, "Жил на свете один добрый человек. " * 6]  # made up for the test
+    docs = spark.createDataFrame([*rows, (None, rows[0][1], "en"), *((100 + i, t, None) for i, t in enumerate(junk))], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.keep_identified(docs).collect()} == {None, *range(60)}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(7)
     rows = [(i, "copy " * 30 if i % 3 == 0 else _text(rng, rng.randint(1, 60))) for i in range(900)] + [(900, None)]
