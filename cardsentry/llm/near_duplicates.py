@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.buckets import meetings, runs
-from cardsentry.llm.components import components
+from cardsentry.llm.components import broadcast_if_small, components
 from cardsentry.llm.text_batches import map_text, mix, shingle_sets
 from cardsentry.session import materialize, table_path
 
@@ -140,6 +140,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the least id stays, and rows without words all stay."""
-    groups = similar_sets(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without near-duplicates: of each group one row with the least id stays.
+
+    Rows are told apart by id and text, so repeated and null ids are no
+    obstacle; a null id counts as the largest.  Rows without words all stay.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_sets(rows, id_column="_row").where("n_shingles > 0").groupBy("_row").agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
+    named = materialize(groups.join(rows.select("_row", "doc_id").distinct(), "_row"))
+    first = named.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
+    first = materialize(first)
+    kept = rows.join(named.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti")
+    again = materialize(named.where("copies > 1").join(first, "_row", "left_semi").select("_row"))
+    if not again.isEmpty():
+        again = broadcast_if_small(again)
+        kept = kept.join(again, "_row", "left_anti").unionByName(kept.join(again, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(docs.columns)

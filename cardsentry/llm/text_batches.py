@@ -81,7 +81,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _power(name: str, base: int, size: int) -> np.ndarray:
     """1, base, base squared ... modulo 2^64, kept for later calls."""
-    if len(_powers.get(name, ())) < size:
+    if len(_powers.get(name, ())) < max(size, 1):
         steps = np.full(max(size, SLICE_BYTES * 5 // 4), np.uint64(base))
         steps[0] = 1
         _powers[name] = np.cumprod(steps, dtype=np.uint64)

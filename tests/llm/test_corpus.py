@@ -54,6 +54,16 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert near_duplicates.similar_sets(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_null_ids(spark):
+    rng = random.Random(11)
+    one, two, three = (_text(rng, 40) for _ in range(3))
+    rows = [(7, one), (7, one), (8, one), (7, two), (None, two), (None, three), (None, three), (9, ""), (9, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "") for i, t in rows], SCHEMA)
+    kept = Counter((r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(docs).collect())
+    assert kept == {(7, one): 1, (7, two): 1, (None, three): 1, (9, ""): 2}
+    assert Counter(r.doc_id for r in perplexity.keep_good(docs).collect()) == {7: 3, 8: 1, None: 3}
+
+
 def test_split_buckets_lose_no_link(docs, monkeypatch):
     whole = {tuple(r) for r in near_duplicates.similar_sets(docs).collect()}
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
