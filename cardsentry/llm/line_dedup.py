@@ -1,6 +1,7 @@
 """Removal of lines that repeat across a corpus, exactly or up to a few typing differences.
 
-Lines that are equal (but for case and outer white space) are one by hash.  For
+Lines that are equal (but for case and outer white space) are one by hash.  Lines
+of fewer than 20 characters must be equal in this sense.  For longer
 lines within ``edits`` changes of each other, every line is cut into ``edits``
 + 1 segments: two such lines share at least one whole segment at nearly the
 same place.  Each line looks up the substrings of its own that could be a
@@ -154,7 +155,7 @@ def similar_lines(rows: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     wanted = materialize(live.select(F.col("item").alias("hash")).distinct())
     places = lines.join(broadcast_if_small(wanted), "hash").groupBy("hash").agg(F.min(F.struct("id", "line")).alias("at"))
     places = materialize(places.select("hash", "at.*"))
-    texts = rows.join(broadcast_if_small(places), "id").select("hash", F.lower(F.trim(_line(F.col("text"), F.col("line")))).alias("text"))
+    texts = rows.join(broadcast_if_small(places), "id").select("hash", F.lower(F.trim(_line(F.col("text"), F.col("line")), F.lit(" \t\n\x0b\x0c\r"))).alias("text"))
     texts = texts.groupBy(F.col("hash").alias("item")).agg(F.max("text").alias("text"))
     placed = meetings(live, BLOCK).join(texts, "item").select("bucket", "part", "across", "item", "own", "text")
 

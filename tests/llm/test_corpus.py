@@ -108,6 +108,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r.doc_id, r.line, r.first_id, r.first_line, r.copies) for r in found} == want
 
 
+def test_outer_white_space_costs_no_edits(spark):
+    line = _text(random.Random(12), 9)
+    docs = spark.createDataFrame([(0, f"\t\t{line}\r\n"), (1, "#" + line[1:-1] + "#")], "doc_id long, text string")
+    assert {(r.doc_id, r.first_id, r.copies) for r in line_dedup.repeated_lines(docs).collect()} == {(0, 0, 2), (1, 0, 2)}
+
+
 def test_no_repeated_line_outlasts_both_stages(spark):
     rng = random.Random(9)
     lines = [_text(rng, 12) for _ in range(60)]
