@@ -124,6 +124,17 @@ def pr_curve(scored: DataFrame, group_cols: Sequence[str], label: str = LABEL, s
     )
 
 
+def best_thresholds(scored: DataFrame, group_cols: Sequence[str], label: str = LABEL, score: str = PROB_ONE) -> DataFrame:
+    """Per group, the score from which on flagging rows gives the highest F1, and that F1: ``threshold``, ``best_f1``.
+
+    Of equal F1 the higher threshold wins.  F1 is 2 tp / (2 tp + fp + fn), 0.0 on a zero denominator.
+    """
+    f1 = ratio_or_zero(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("P"))
+    best = F.max(F.struct(f1.alias("f1"), F.col(score).alias("threshold"))).alias("best")
+    found = threshold_points(scored, group_cols, label, score).groupBy(*group_cols).agg(best)
+    return found.select(*group_cols, "best.threshold", F.col("best.f1").alias("best_f1"))
+
+
 def pr_auc(scored: DataFrame, group_cols: Sequence[str], label: str = LABEL, score: str = PROB_ONE) -> DataFrame:
     """Trapezoid area under the precision-recall curve, per group: positives, auc_pr.
 

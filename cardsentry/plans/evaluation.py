@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.functions.columns import count_where, ratio
 from cardsentry.operators import metrics as m
-from cardsentry.plans.tables import scores
-from cardsentry.schema import FOLD, KEY, LABEL, MODEL, PREDICTION, PROB_ONE
+from cardsentry.operators.quality import valid_amount
+from cardsentry.plans.tables import scores, transactions
+from cardsentry.schema import AMOUNT, FOLD, KEY, LABEL, MODEL, PREDICTION, PROB_ONE
 from cardsentry.session import run_dir
 
 PRODUCTION_MODEL = "boost_weighted"
@@ -316,3 +318,64 @@ FROM b GROUP BY model, bin
 def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Holdout reliability table per model: rows, mean fraud probability and observed fraud rate per score bin."""
     return m.calibration(holdout_scores(spark, data_dir), [MODEL], bins)
+
+
+DECISION_THRESHOLDS_SQL = f"""
+WITH s AS ({DISTINCT_SCORES_SQL}),
+points AS (SELECT c.model, t.t, count(*) FILTER (WHERE "Class" = 1 AND prob_one >= t) AS tp, count(*) FILTER (WHERE "Class" = 0 AND prob_one >= t) AS fp,
+                  count(*) FILTER (WHERE "Class" = 1) AS p
+           FROM s c JOIN (SELECT DISTINCT model, prob_one AS t FROM s WHERE fold IS NOT NULL) t ON t.model = c.model WHERE fold IS NOT NULL GROUP BY ALL),
+best AS (SELECT model, t AS threshold, CASE WHEN tp + fp + p = 0 THEN 0 ELSE 2.0 * tp / (tp + fp + p) END AS cv_f1 FROM points
+         QUALIFY row_number() OVER (PARTITION BY model ORDER BY cv_f1 DESC, t DESC) = 1),
+h AS (SELECT model, threshold, cv_f1,
+             count(*) FILTER (WHERE "Class" = 1 AND prob_one >= threshold) AS tp, count(*) FILTER (WHERE "Class" = 0 AND prob_one >= threshold) AS fp,
+             count(*) FILTER (WHERE "Class" = 0 AND prob_one < threshold) AS tn, count(*) FILTER (WHERE "Class" = 1 AND prob_one < threshold) AS fn,
+             count(*) FILTER (WHERE "Class" = 1 AND prediction = 1) AS dtp, count(*) FILTER (WHERE "Class" <> prediction) AS wrong
+      FROM best LEFT JOIN (SELECT * FROM s WHERE fold IS NULL) USING (model) GROUP BY ALL)
+SELECT model, threshold, cv_f1, tp, fp, tn, fn, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, coalesce(2 * dtp / nullif(2 * dtp + wrong, 0), 0) AS default_f1
+FROM h
+"""
+
+
+def tune_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's best alert threshold on the cross-validation scores, and what it achieves on the holdout beside 0.5."""
+    tuned = m.best_thresholds(cv_scores(spark, data_dir), [MODEL])
+    rows = holdout_scores(spark, data_dir).join(tuned, MODEL)
+    flagged = rows.withColumn("flagged", (F.col(PROB_ONE) >= F.col("threshold")).cast("double"))
+    at_tuned = m.confusion_counts(flagged, [MODEL], prediction="flagged").drop("accuracy")
+    default = m.confusion_counts(rows, [MODEL]).select(MODEL, F.col("f1").alias("default_f1"))
+    found = tuned.withColumnRenamed("best_f1", "cv_f1").join(at_tuned, MODEL, "left").join(default, MODEL, "left")
+    return found.na.fill(0, ["tp", "fp", "tn", "fn", "precision", "recall", "f1", "default_f1"])  # a model without holdout rows
+
+
+FRAUD_VALUE_SQL = f"""
+WITH s AS (SELECT * FROM ({DISTINCT_SCORES_SQL}) WHERE fold IS NULL),
+a AS (SELECT txn_id, min("Amount") AS value FROM card_txns WHERE "Amount" >= 0 AND isfinite("Amount") GROUP BY txn_id),
+v AS (SELECT model, count(*) FILTER (WHERE value IS NULL) AS unpriced_rows,
+             coalesce(sum(value) FILTER (WHERE "Class" = 1 AND prediction = 1), 0) AS caught_amount,
+             coalesce(sum(value) FILTER (WHERE "Class" = 1 AND prediction = 0), 0) AS missed_amount,
+             coalesce(sum(value) FILTER (WHERE "Class" = 0 AND prediction = 1), 0) AS flagged_genuine_amount
+      FROM s LEFT JOIN a USING (txn_id) GROUP BY model)
+SELECT *, caught_amount / nullif(caught_amount + missed_amount, 0) AS caught_share FROM v
+"""
+
+
+def fraud_value_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model's holdout decisions are worth: fraud caught, fraud missed and genuine payments flagged, in money.
+
+    Where copies of a transaction disagree on its amount, the smallest valid
+    one counts; a transaction without any is unpriced.
+    """
+    priced = transactions(spark, data_dir).where(valid_amount() & (F.col(AMOUNT) < F.lit(float("inf"))))
+    value = priced.groupBy(KEY).agg(F.min(AMOUNT).alias("value"))
+    rows = holdout_scores(spark, data_dir).join(value, KEY, "left")
+
+    def total(label: int, prediction: float) -> F.Column:
+        asked = (F.col(LABEL) == label) & (F.col(PREDICTION) == prediction)
+        return F.coalesce(F.sum(F.when(asked, F.col("value"))), F.lit(0.0))
+
+    sums = rows.groupBy(MODEL).agg(
+        count_where(F.col("value").isNull()).alias("unpriced_rows"),
+        total(1, 1.0).alias("caught_amount"), total(1, 0.0).alias("missed_amount"), total(0, 1.0).alias("flagged_genuine_amount"))
+    return sums.withColumn("caught_share", ratio(F.col("caught_amount"), F.col("caught_amount") + F.col("missed_amount")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import scaling as sc
-from cardsentry.operators.quality import is_valid
+from cardsentry.operators.quality import valid_amount
 from cardsentry.operators.assembly import ColumnRoles, FeatureBuilder, skip_report
 from cardsentry.plans.quality import SILVER_ROWS_SQL, silver
 from cardsentry.plans.splits import cv_rows
@@ -33,7 +33,7 @@ SELECT 'Amount' AS column_name, (SELECT count(*) FROM v) AS n,
 
 def robust_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, median and IQR of silver amounts (NaN left out)."""
-    return sc.robust_stats(silver(spark, data_dir, stored=True), AMOUNT)
+    return sc.robust_stats(silver(spark, data_dir, stored=True, columns=[AMOUNT]), AMOUNT)
 
 
 ROBUST_SCALE_AMOUNT_SQL = f"""
@@ -48,7 +48,7 @@ FROM silver, s WHERE NOT isnan({_AMOUNT_SQL})
 
 def robust_scale_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver amounts scaled by the exact median and IQR (0.0 everywhere when the IQR is 0)."""
-    rows = silver(spark, data_dir, stored=True).where(~F.isnan(AMOUNT))
+    rows = silver(spark, data_dir, stored=True, columns=[KEY, AMOUNT]).where(~F.isnan(AMOUNT))
     fit = sc.ScalerFit.from_stats(sc.robust_stats(rows, AMOUNT))
     return fit.transform(rows.select(KEY, AMOUNT))
 
@@ -66,7 +66,7 @@ FROM v, s
 
 def interpolated_robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver finite amounts scaled by interpolated quartiles; only centred when the IQR is 0."""
-    rows = silver(spark, data_dir, stored=True).where(~F.isnan(AMOUNT) & (F.abs(AMOUNT) != F.lit(float("inf"))))
+    rows = silver(spark, data_dir, stored=True, columns=[KEY, AMOUNT]).where(~F.isnan(AMOUNT) & (F.abs(AMOUNT) != F.lit(float("inf"))))
     fit = sc.ScalerFit.from_stats(sc.interpolated_stats(rows, AMOUNT), centre_only_on_zero_iqr=True)
     return fit.transform(rows.select(KEY, AMOUNT))
 
@@ -132,10 +132,11 @@ def assembly_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 FOLD_SCALER_STATS_SQL = """
 WITH cv AS (SELECT DISTINCT txn_id, fold FROM scored_txns WHERE fold IS NOT NULL),
 amt AS (SELECT DISTINCT txn_id, "Amount" FROM card_txns
-        WHERE "Amount" >= 0 AND "Class" IN (0, 1) AND NOT isnan("Amount") AND NOT isinf("Amount")),
+        WHERE "Amount" >= 0 AND NOT isnan("Amount") AND NOT isinf("Amount")),
 f AS (SELECT DISTINCT fold FROM cv),
-t AS (SELECT f.fold, a."Amount" AS x FROM f JOIN cv ON cv.fold <> f.fold JOIN amt a ON a.txn_id = cv.txn_id)
-SELECT fold, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+x AS (SELECT cv.fold, a."Amount" AS x FROM cv JOIN amt a ON a.txn_id = cv.txn_id),
+t AS (SELECT f.fold, x.x FROM f LEFT JOIN x ON x.fold <> f.fold)
+SELECT fold, count(x) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
        quantile_cont(x, 0.75) AS q3, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
 FROM t GROUP BY fold
 """
@@ -148,12 +149,13 @@ def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     (k - 1 of them); the copies exist only map-side, before the partial
     aggregations of the quantile search.  The fold ids (at most k values) are
     read to the driver first.  A transaction's amount comes from its valid
-    raw rows (those that can reach silver); should copies disagree, each
-    distinct finite amount counts as a row.
+    raw rows' valid amounts, whatever their other columns hold; should copies
+    disagree, each distinct finite amount counts as a row.  A fold without
+    training rows has n = 0 and no statistics.
     """
     folds = cv_rows(spark, data_dir).select(KEY, FOLD)
     finite = ~F.isnan(AMOUNT) & (F.abs(AMOUNT) != F.lit(float("inf")))
-    amounts = transactions(spark, data_dir).where(is_valid() & finite).select(KEY, AMOUNT).distinct()
+    amounts = transactions(spark, data_dir).where(valid_amount() & finite).select(KEY, AMOUNT).distinct()
     cv = materialize(folds.join(amounts, KEY))
     ids = sorted(r[0] for r in folds.select(FOLD).distinct().collect())
     fold_ids = F.array(*[F.lit(k) for k in ids]) if ids else F.array().cast("array<int>")
@@ -161,9 +163,10 @@ def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.filter("_folds", lambda k: k != F.col(FOLD))).alias("train_fold"), AMOUNT
     )
     wide = sc.interpolated_stats(train_sets, AMOUNT, ["train_fold"])
-    return wide.select(
-        F.col("train_fold").cast("int").alias(FOLD),
-        F.col("n").cast("bigint").alias("n"),
+    every = spark.createDataFrame([(k,) for k in ids], "train_fold int")
+    return every.join(wide, "train_fold", "left").select(
+        F.col("train_fold").alias(FOLD),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         "q1",
         "median",
         "q3",

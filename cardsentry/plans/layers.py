@@ -38,7 +38,8 @@ from cardsentry.schema import (
 )
 
 
-def _now() -> dt.datetime:
+def load_time() -> dt.datetime:
+    """The present time (UTC), to stamp all rows of one load with."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -57,19 +58,19 @@ def ingest_batches(
     raw: DataFrame,
     table: BatchTable,
     batches: list[str] | None = None,
-    load_time: dt.datetime | None = None,
+    loaded_at: dt.datetime | None = None,
     batch_col: str = LINEAGE,
 ) -> DataFrame:
     """Loads ``batches`` of ``raw`` (default: every batch not yet loaded) into bronze.
 
-    Every row of the load gets ``ingestion_timestamp`` = ``load_time`` (one
+    Every row of the load gets ``ingestion_timestamp`` = ``loaded_at`` (one
     literal, so re-reading the plan never changes it).  Returns rows loaded per
     batch, counted from the committed files.
     """
     todo = pending_batches(raw, table, batch_col) if batches is None else list(batches)
     if not todo:
         return raw.sparkSession.createDataFrame([], "batch string, rows bigint")
-    stamp = load_time or _now()
+    stamp = loaded_at or load_time()
     rows = raw.where(F.col(batch_col).isin(*todo)).withColumn(INGESTED_AT, F.lit(stamp).cast("timestamp"))
     table.write(rows, F.col(batch_col))
     loaded = table.read(with_batch=True).where(F.col(BATCH_COL).isin(*todo))
@@ -95,7 +96,7 @@ def clean_to_silver(bronze: DataFrame, silver_path: str, run_time: dt.datetime |
     replaced on each run, so running twice on the same bronze changes nothing.
     """
     audit = [c for c in (INGESTED_AT,) if c in bronze.columns]
-    stamp = run_time or _now()
+    stamp = run_time or load_time()
     rows = keep_first_copy(bronze.where(is_valid()), LINEAGE, ignore=audit)
     write_snapshot(rows.withColumn(SILVER_AT, F.lit(stamp).cast("timestamp")), silver_path)
     spark = bronze.sparkSession
@@ -131,7 +132,7 @@ def merge_into_silver(
             term = fresh[c].eqNullSafe(known[c])
             cond = term if cond is None else cond & term
         fresh = fresh.join(known, cond, "left_anti")
-    stamp = merged_at or _now()
+    stamp = merged_at or load_time()
     table.write(fresh.withColumn(SILVER_AT, F.lit(stamp).cast("timestamp")), F.lit(batch_id), [batch_id])
 
 

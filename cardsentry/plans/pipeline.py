@@ -8,14 +8,17 @@ are what a later job would read.  Storage goes to a fresh run folder under
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.operators.assembly import ColumnRoles, FeatureBuilder
+from cardsentry.operators.quality import is_valid
+from cardsentry.operators.sampling import random_split
+from cardsentry.operators.silver import keep_first_copy, rejected_rows
 from cardsentry.plans.features import feature_roles
-from cardsentry.plans.layers import build_gold, clean_to_silver, ingest_batches, merge_into_silver, read_bronze
+from cardsentry.plans.layers import build_gold, clean_to_silver, ingest_batches, load_time, merge_into_silver, read_bronze
 from cardsentry.plans.tables import transactions
-from cardsentry.schema import LINEAGE, RAW_COLUMNS, SILVER_AT
+from cardsentry.schema import INGESTED_AT, LINEAGE, RAW_COLUMNS, SILVER_AT
 from cardsentry.sources.tables import BatchTable
 from cardsentry.session import run_dir
 
@@ -54,10 +57,15 @@ def clean_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_batch_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the raw batches into silver one export file at a time, in file order."""
-    raw = transactions(spark, data_dir)
-    table = BatchTable(spark, f"{run_dir(spark, 'silver_merge')}/silver")
-    for i, row in enumerate(raw.select(LINEAGE).distinct().orderBy(LINEAGE).collect()):
-        merge_into_silver(raw.where(F.col(LINEAGE) == F.lit(row[0])), table, f"file-{i:08d}")
+    base = run_dir(spark, "silver_merge")
+    raw, table = transactions(spark, data_dir), BatchTable(spark, f"{base}/silver")
+    names = {row[0]: f"file-{i:08d}" for i, row in enumerate(raw.select(LINEAGE).distinct().orderBy(LINEAGE).collect())}
+    # Each file's rows get a folder of their own first, so that a merge reads its file and no other.
+    numbered = spark.createDataFrame(list(names.items()), f"{LINEAGE} string, batch string")
+    batches = BatchTable(spark, f"{base}/raw")
+    batches.write(raw.join(F.broadcast(numbered), LINEAGE).select(*RAW_COLUMNS, "batch"), "batch", list(names.values()))
+    for name in names.values():
+        merge_into_silver(batches.read_batch(name).select(*RAW_COLUMNS), table, name)
     return table.read().select(*RAW_COLUMNS, SILVER_AT)
 
 
@@ -73,3 +81,50 @@ def build_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.gold
 
 
+_RAW = ", ".join(f'"{c}"' for c in RAW_COLUMNS)
+_BUSINESS = ", ".join(f'"{c}"' for c in RAW_COLUMNS if c != LINEAGE)
+REJECTED_ROWS_SQL = f"""
+WITH r AS (SELECT *, coalesce("Amount" >= 0 AND "Class" IN (0, 1), false) AS valid FROM card_txns),
+k AS (SELECT *, row_number() OVER (PARTITION BY valid, {_BUSINESS} ORDER BY src_file) AS place FROM r)
+SELECT {_RAW}, CASE WHEN valid THEN ['duplicate'] ELSE list_filter([
+  CASE WHEN "Amount" IS NULL THEN 'null_amount' END, CASE WHEN "Amount" < 0 THEN 'invalid_amount' END,
+  CASE WHEN "Class" IS NULL THEN 'null_class' END, CASE WHEN "Class" NOT IN (0, 1) THEN 'invalid_class' END], lambda x: x IS NOT NULL) END AS reasons
+FROM k WHERE NOT valid OR place > 1
+"""
+
+
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row that cleaning leaves out, whole and with the reasons, in a quarantine table of its own."""
+    path = f"{run_dir(spark, 'quarantine')}/rows"
+    rejected_rows(transactions(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_layers(spark: SparkSession, raw_table: str, bronze_table: str, silver_table: str, gold_table: str, roles: ColumnRoles, builder_path: str) -> None:
+    """Runs ingestion, cleaning and feature building on catalog tables, each stage reading the last one's table by name.
+
+    Bronze gets the raw table's batches that it does not hold yet; silver and
+    gold are replaced.  An unknown name ends the job with Spark's error, which
+    gives it, before any later stage runs.
+    """
+    raw = spark.table(raw_table)
+    if spark.catalog.tableExists(bronze_table):
+        known = spark.table(bronze_table).select(LINEAGE).distinct()
+        raw = raw.join(known, LINEAGE, "left_anti").select(*raw.columns)
+    raw.withColumn(INGESTED_AT, F.lit(load_time()).cast("timestamp")).write.mode("append").saveAsTable(bronze_table)
+    rows = keep_first_copy(spark.table(bronze_table).where(is_valid()), LINEAGE, ignore=[INGESTED_AT])
+    rows.withColumn(SILVER_AT, F.lit(load_time()).cast("timestamp")).write.mode("overwrite").saveAsTable(silver_table)
+    split = random_split(spark.table(silver_table).drop(SILVER_AT))
+    builder = FeatureBuilder.fit(split.where("split = 'train'"), roles)
+    builder.save(spark, builder_path)
+    gold = builder.transform(split).select("split", roles.key, roles.target, *roles.scaled, "features")
+    gold.write.mode("overwrite").saveAsTable(gold_table)
+
+
+def build_layers_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table, read by name, of a run on catalog tables that starts from the raw transactions as a named view."""
+    base = run_dir(spark, "catalog")
+    name = f"cards_{base.rsplit('/', 1)[-1]}"
+    transactions(spark, data_dir).createOrReplaceTempView(f"{name}_raw")
+    build_layers(spark, f"{name}_raw", f"{name}_bronze", f"{name}_silver", f"{name}_gold", feature_roles(spark, data_dir), f"{base}/feature_building")
+    return spark.table(f"{name}_gold")

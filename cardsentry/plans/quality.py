@@ -29,13 +29,14 @@ GROUP BY ALL
 """
 
 
-def silver(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
-    """Silver rows of the raw transactions of ``data_dir``.
+def silver(spark: SparkSession, data_dir: str, stored: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Silver rows of the raw transactions of ``data_dir``, with all columns or those named.
 
     With ``stored`` the rows are computed once into the shared checkpoint
     folder, for jobs that read silver more than once.
     """
     rows = silver_rows(transactions(spark, data_dir))
+    rows = rows.select(*columns) if columns else rows
     return materialize(rows) if stored else rows
 
 
