@@ -16,20 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.components import broadcast_if_small
+from cardsentry.llm.text_batches import lower_a_to_z
 from cardsentry.session import materialize, table_path
 
 WINDOW = 10
 SHINGLE = 3
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: What stands between words, which are made of digits, letters and every character beyond ASCII.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text in a row, with A-Z in lower case."""
-    ascii_only = F.octet_length(text) == F.length(text)
-    low = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
-    return F.array_remove(F.split(low, BETWEEN), "")
+    return F.array_remove(F.split(lower_a_to_z(text), BETWEEN), "")
 
 
 def shingles(rows: DataFrame, width: int) -> DataFrame:

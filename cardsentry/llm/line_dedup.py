@@ -1,6 +1,6 @@
 """Removal of lines that repeat across a corpus, exactly or up to a few typing differences.
 
-Lines that are equal (but for case and outer white space) are one by hash.  Lines
+Lines that are equal (but for the case of A-Z and outer white space) are one by hash.  Lines
 of fewer than 20 characters must be equal in this sense.  For longer
 lines within ``edits`` changes of each other, every line is cut into ``edits``
 + 1 segments: two such lines share at least one whole segment at nearly the
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.buckets import meetings, runs
 from cardsentry.llm.components import broadcast_if_small, components
-from cardsentry.llm.text_batches import map_text, mix, span_hashes, utf8
+from cardsentry.llm.text_batches import lower_a_to_z, map_text, mix, span_hashes, utf8
 from cardsentry.session import materialize, table_path
 
 EDITS = 2
@@ -155,7 +155,7 @@ def similar_lines(rows: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     wanted = materialize(live.select(F.col("item").alias("hash")).distinct())
     places = lines.join(broadcast_if_small(wanted), "hash").groupBy("hash").agg(F.min(F.struct("id", "line")).alias("at"))
     places = materialize(places.select("hash", "at.*"))
-    texts = rows.join(broadcast_if_small(places), "id").select("hash", F.lower(F.trim(_line(F.col("text"), F.col("line")), F.lit(" \t\n\x0b\x0c\r"))).alias("text"))
+    texts = rows.join(broadcast_if_small(places), "id").select("hash", lower_a_to_z(F.trim(_line(F.col("text"), F.col("line")), F.lit(" \t\n\x0b\x0c\r"))).alias("text"))
     texts = texts.groupBy(F.col("hash").alias("item")).agg(F.max("text").alias("text"))
     placed = meetings(live, BLOCK).join(texts, "item").select("bucket", "part", "across", "item", "own", "text")
 
@@ -192,6 +192,16 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id
     return known.join(broadcast_if_small(classes), "class").select(F.col("id").alias(id_column), "line", "chars", "first_id", "first_line", "copies")
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each document: its id or, where that is missing or shared by different texts, a hash above all ids."""
+    text = F.xxhash64("doc_id", "text")
+    shared = docs.select("doc_id", text.alias("h")).groupBy("doc_id").agg(F.min("h").alias("low"), F.max("h").alias("high"))
+    shared = materialize(shared.where("low <> high").select("doc_id", F.lit(True).alias("_shared")))
+    own = F.lit(1 << 62) + text.bitwiseAND(F.lit((1 << 62) - 1))
+    rows = docs.join(broadcast_if_small(shared), "doc_id", "left")
+    return rows.withColumn("_row", F.when(F.col("_shared") | F.col("doc_id").isNull(), own).otherwise(F.col("doc_id"))).select(*docs.columns, "_row")
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, similarity: float = 0.9) -> DataFrame:
     """``docs`` with each repeated line left only where it comes first; ``n_chars`` follows the text.
 
@@ -201,22 +211,25 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, similarity: float =
     repeated lines cut from both, the lines they share make up ``similarity``
     of the characters of the two together.  That is more than the 0.8 of the
     near-duplicate search, because each changed line also changes the word
-    windows that reach into its neighbours.  Every document keeps its row.
+    windows that reach into its neighbours.  Every document keeps its row; rows
+    that share an id but not the text, or have none, count as documents of
+    their own, behind all others.
     """
-    repeated = repeated_lines(docs, edits).where("doc_id <> first_id or line <> first_line")
-    lines = repeated.groupBy("doc_id", "first_id").agg(F.collect_set(F.struct("line", "chars")).alias("lines"))
+    rows = _told_apart(docs)
+    repeated = repeated_lines(rows, edits, "_row").where("_row <> first_id or line <> first_line")
+    lines = repeated.groupBy("_row", "first_id").agg(F.collect_set(F.struct("line", "chars")).alias("lines"))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"] + 1)  # with the line feed
-    other = F.when(F.col("first_id") != F.col("doc_id"), F.struct("chars", "first_id"))
-    found = materialize(lines.withColumn("chars", chars).groupBy("doc_id").agg(
+    other = F.when(F.col("first_id") != F.col("_row"), F.struct("chars", "first_id"))
+    found = materialize(lines.withColumn("chars", chars).groupBy("_row").agg(
         F.sum("chars").alias("cut"), F.max(other).alias("most"), F.collect_list(F.struct("first_id", F.col("lines.line").alias("line"))).alias("sources")))
-    sizes = docs.select("doc_id", (F.length("text") + 1).alias("size")).groupBy("doc_id").agg(F.max("size").alias("size"))
-    rest = materialize(sizes.join(found.select("doc_id", "cut"), "doc_id", "left").select("doc_id", (F.col("size") - F.coalesce("cut", F.lit(0))).alias("rest")))
-    firsts = materialize(rest.join(found.select(F.col("most.first_id").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("first"), F.col("rest").alias("first_rest")))
-    pairs = found.join(rest, "doc_id").join(broadcast_if_small(firsts), F.col("most.first_id") == F.col("first"), "left")
+    sizes = rows.select("_row", (F.length("text") + 1).alias("size")).groupBy("_row").agg(F.max("size").alias("size"))
+    rest = materialize(sizes.join(found.select("_row", "cut"), "_row", "left").select("_row", (F.col("size") - F.coalesce("cut", F.lit(0))).alias("rest")))
+    firsts = materialize(rest.join(found.select(F.col("most.first_id").alias("_row")).distinct(), "_row").select(F.col("_row").alias("first"), F.col("rest").alias("first_rest")))
+    pairs = found.join(rest, "_row").join(broadcast_if_small(firsts), F.col("most.first_id") == F.col("first"), "left")
     copy = F.coalesce(F.col("most.chars") >= similarity * (F.col("rest") + F.col("first_rest")), F.lit(False))
     cut = F.flatten(F.transform(F.filter("sources", lambda s: ~F.col("_copy") | (s["first_id"] != F.col("first"))), lambda s: s["line"]))
-    cut = materialize(pairs.withColumn("_copy", copy).select("doc_id", cut.alias("_cut")).where(F.size("_cut") > 0))
-    joined = docs.join(broadcast_if_small(cut, 100_000), "doc_id", "left")
+    cut = materialize(pairs.withColumn("_copy", copy).select("_row", cut.alias("_cut")).where(F.size("_cut") > 0))
+    joined = rows.join(broadcast_if_small(cut, 100_000), "_row", "left")
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_cut", i)), "\n")
     carries = F.col("_cut").isNotNull()
     joined = joined.withColumn("text", F.when(carries, kept).otherwise(F.col("text")))

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.components import broadcast_if_small
-from cardsentry.llm.decontamination import CAPITALS
-from cardsentry.llm.text_batches import mix, utf8
+from cardsentry.llm.text_batches import lower_a_to_z, mix, utf8
 from cardsentry.session import materialize
 
 SYMBOLS = 8
@@ -44,9 +43,7 @@ def count_words(docs: DataFrame, text_column: str = "text", min_chars: int = MIN
     lower-cased.  Shorter and rarer words than asked for are left out.  Null
     and empty texts have no words; repeated rows count each time.
     """
-    text = F.col(text_column).cast("string")
-    ascii_only = F.octet_length(text) == F.length(text)
-    low = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+    low = lower_a_to_z(F.col(text_column).cast("string"))
     words = docs.select(F.explode_outer(F.split(low, r"[^a-zÀ-ÿ]+")).alias("word"))
     return words.where(F.length("word") >= min_chars).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Text is processed in slices of about this many bytes, so memory follows the slice, not the batch.
 SLICE_BYTES = 2 << 20
 
@@ -106,6 +108,12 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
+def lower_a_to_z(text: Column) -> Column:
+    """A column's A-Z in lower case, all other characters as they are."""
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+
+
 def window_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows of ``width`` word hashes that lie within one text, and each text's first window."""
     counts = np.diff(first)

@@ -12,50 +12,57 @@ import json
 import os
 import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words remembered per worker in each of two generations.
-REMEMBERED = 250_000
-
-
-class WordMemo(dict):
-    """What ``compute`` returns for a list of words, remembered; old words that are not asked for again go."""
-
-    def __init__(self, compute: Callable[[list[str]], Iterable], size: int = REMEMBERED):
-        super().__init__()
-        self._compute, self._size, self._old = compute, size, {}
-
-    def learn(self, words: set[str]) -> None:
-        """Makes sure that every word of ``words`` can be looked up until the next call."""
-        if len(self) > self._size:
-            self._old = dict(self)
-            self.clear()
-        new = words.difference(self)
-        if self._old:
-            kept = new.intersection(self._old)
-            self.update((w, self._old[w]) for w in kept)
-            new -= kept
-        new = list(new)
-        self.update(zip(new, self._compute(new)))
-
-
-def _visible(piece: str) -> bool:
-    """Whether a piece between two single spaces starts and ends with a visible character."""
-    return bool(piece) and not piece[0].isspace() and not piece[-1].isspace()
-
-
-def _pieces(parts: list[str]) -> list[str]:
-    """Marks the first piece of a text, which alone has no space before it, by a space in front.
-
-    No other piece can start with a space, so the marked ones are told apart.
-    """
-    parts[0] = f" {parts[0]}"
-    return parts
+#: Bytes that a worker may spend on remembered pieces, in each of two generations.
+REMEMBERED_BYTES = 16 << 20
+#: Longer pieces seldom come back and are not remembered.
+REMEMBERED_CHARS = 40
+#: What a remembered piece takes beside its characters and its value: two objects and their places in a dictionary.
+_ENTRY_BYTES = 200
+#: Pieces handed to a tokenizer as one text.
+JOINED = 64
+
+
+def _size(value: object) -> int:
+    """About how many bytes a value holds beside the object itself."""
+    if isinstance(value, tuple):
+        return sum(50 + len(part) for part in value)
+    return len(value) if isinstance(value, bytes) else 0
+
+
+class WordMemo:
+    """What ``compute`` returns for pieces of text, remembered within a bound; old pieces that are not asked for again go."""
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = REMEMBERED_BYTES):
+        self._compute, self._limit = compute, limit
+        self._new, self._old, self.bytes = {}, {}, 0
+
+    def look_up(self, pieces: list[str]) -> list:
+        """The value of each piece; no piece may stand in the list twice."""
+        values = list(map(self._new.get, pieces))
+        missing = [i for i, v in enumerate(values) if v is None]
+        asked = []
+        for i in missing:
+            values[i] = self._old.get(pieces[i])
+            if values[i] is None:
+                asked.append(i)
+        for i, value in zip(asked, self._compute([pieces[i] for i in asked])):
+            values[i] = value
+        for i in missing:
+            if len(pieces[i]) <= REMEMBERED_CHARS:
+                self._new[pieces[i]] = values[i]
+                self.bytes += _ENTRY_BYTES + len(pieces[i]) + _size(values[i])
+                if self.bytes > self._limit:
+                    self._old, self._new, self.bytes = self._new, {}, 0
+        return values
 
 
 class SpacedWords:
@@ -68,14 +75,7 @@ class SpacedWords:
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], nothing: object):
-        self._nothing = nothing
-
-        def plain(pieces: list[str]) -> list:
-            good = [p for p in pieces if _visible(p[1:] if p[:1] == " " else p)]
-            known = dict(zip(good, compute(good)))
-            return list(map(known.get, pieces))
-
-        self._plain, self._any = WordMemo(plain), WordMemo(compute)
+        self._nothing, self._memo = nothing, WordMemo(compute)
 
     def look_up(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
         """The values of the distinct pieces of ``texts``, each piece's place among them, and each text's first piece.
@@ -90,24 +90,27 @@ class SpacedWords:
         at = split.offsets.to_numpy().astype(np.int64)
         pieces = split.values.slice(at[0], at[-1] - at[0])
         at -= at[0]
-        starts = pc.binary_join_element_wise("", pieces.take(pa.array(at[:-1])), " ")
-        coded = pa.concat_arrays([pieces, starts]).dictionary_encode()
-        index = coded.indices.to_numpy().astype(np.int64)
-        index[at[:-1]] = index[len(pieces) :]
-        index = index[: len(pieces)]
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._plain.learn(set(words))
-        values = list(map(self._plain.__getitem__, words))
-        whole = np.fromiter((v is not None for v in values), bool, len(values))
-        values = [self._nothing if v is None else v for v in values]
+        first = np.zeros(len(pieces), bool)
+        first[at[:-1]] = True
+        pieces = pc.replace_with_mask(pieces, pa.array(first), pc.binary_join_element_wise("", pieces.filter(pa.array(first)), " "))
+        coded = pieces.dictionary_encode()
+        index, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        bare = pc.utf8_ltrim(words, " ")  # no piece holds a space but the mark
+        whole = pc.and_(pc.equal(pc.utf8_trim_whitespace(bare), bare), pc.greater(pc.binary_length(bare), 0)).to_numpy(zero_copy_only=False)
+        known = np.flatnonzero(whole)
+        values = [self._nothing] * len(words)
+        for i, value in zip(known.tolist(), self._memo.look_up(words.take(pa.array(known)).to_pylist())):
+            values[i] = value
         odd = np.flatnonzero(np.add.reduceat(~whole[index], at[:-1], dtype=np.int64))
         if len(odd):
             parts = [index[a:b] for a, b in zip(at, at[1:])]
-            cut = [_pieces(re.split(r"(?<=\S) (?=\S)", text)) for text in texts.take(pa.array(filled[odd])).to_pylist()]
-            self._any.learn(set().union(*cut))
+            cut = [re.split(r"(?<=\S) (?=\S)", text) for text in texts.take(pa.array(filled[odd])).to_pylist()]
+            for c in cut:
+                c[0] = f" {c[0]}"
+            places: dict[str, int] = {}
             for i, c in zip(odd.tolist(), cut):
-                parts[i] = np.arange(len(values), len(values) + len(c))
-                values += map(self._any.__getitem__, c)
+                parts[i] = np.array([places.setdefault(piece, len(values) + len(places)) for piece in c])
+            values += self._memo.look_up(list(places))
             index, counts[filled] = np.concatenate(parts), list(map(len, parts))
         else:
             counts[filled] = np.diff(at)
@@ -130,7 +133,18 @@ class WordTokenizer:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        return self._whole([w[1:] if w[:1] == " " else f" {w}" for w in words])
+        """The ids of each piece; most go to the library many at a time, and are told apart by their places."""
+        joined = [w for w in words if w[:1] != " "]
+        groups = [joined[i : i + JOINED] for i in range(0, len(joined), JOINED)]
+        found = []
+        for group, e in zip(groups, self._tokenizer.encode_batch([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
+            ids, places = array("I", e.ids).tobytes(), [start for start, _ in e.offsets]
+            ends = list(accumulate(len(w) + 1 for w in group))
+            cuts = [0, *(4 * bisect_left(places, end) for end in ends)]
+            found += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        starts = iter(self._whole([w[1:] for w in words if w[:1] == " "]))
+        found = iter(found)
+        return [next(starts if w[:1] == " " else found) for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row as unsigned 32-bit integers, and each text's number of ids; null counts as empty."""

@@ -123,6 +123,15 @@ def test_no_repeated_line_outlasts_both_stages(spark):
     assert {r.doc_id: r.text for r in kept} == {0: "\n".join(rows[0]), 1: "\n".join(rows[1]), 2: "", 3: "", 4: "\n".join(lines[40:43])}
 
 
+def test_rows_of_one_id_keep_their_own_lines(spark):
+    rng = random.Random(13)
+    shared, own = _text(rng, 12), [_text(rng, 12) for _ in range(6)]
+    rows = [(1, f"{own[0]}\n{shared}"), (7, f"{own[1]}\n{shared}\n{own[2]}"), (7, f"{own[3]}\n{own[4]}\n{shared}"), (None, f"{shared}\n{own[5]}")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "") for i, t in rows], SCHEMA)
+    kept = {r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert kept == {rows[0][1], f"{own[1]}\n{own[2]}", f"{own[3]}\n{own[4]}", own[5]}
+
+
 def test_boilerplate_goes_from_copies_too(spark):
     rng = random.Random(4)
     shared, own = _text(rng, 20), [_text(rng, 60) for _ in range(3)]

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from cardsentry.llm import byte_bpe, packing, simple8b, token_files, unigram_counts
-from cardsentry.llm.word_ids import tokenizer_file, word_tokenizer
+from cardsentry.llm.word_ids import WordMemo, tokenizer_file, word_tokenizer
 
 # texts made up for the tests
 TEXTS = ["", None, " ", "plain words here", "  two  spaces ", "\n lines\n\nof text \t", "it's I'll 'd", "nul \x00 b", " lead",
@@ -36,6 +36,16 @@ def test_words_give_the_ids_of_whole_texts(name):
     assert [part.tolist() for part in np.split(ids, np.cumsum(n)[:-1])] == [_library(name, t) for t in TEXTS]
 
 
+def test_memory_of_pieces_is_bounded():
+    asked = []
+    memo = WordMemo(lambda pieces: [asked.append(p) or p.encode() for p in pieces], limit=20_000)
+    for i in range(300):
+        pieces = ["often", f"word{i}", "世界" * 500 + str(i)]  # a long text without spaces is one piece
+        assert memo.look_up(pieces) == [p.encode() for p in pieces]
+        assert memo.bytes <= 20_000 and sum(map(len, memo._new)) + sum(map(len, memo._old)) < 3000
+    assert asked.count("often") == 1
+
+
 def test_packing_covers_every_token_once(spark, docs):
     pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), 64).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
