@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import is_missing
+from cardsentry.operators.metrics import roc_curve
 from cardsentry.operators.scaling import lower_quantiles
+from cardsentry.schema import LABEL
 
 #: Smallest share of a bin, so that an empty one does not make the index infinite.
 LEAST_SHARE = 0.0001
@@ -88,3 +90,23 @@ def drift(df: DataFrame, columns: Sequence[str], period: str, baseline: int = 0)
     pairs = [(share(f"bin_{b}", "rows"), share(f"_bin_{b}", "_rows")) for b in range(BINS)]
     psi = F.when((F.col("rows") > 0) & (F.col("_rows") > 0), sum(((a - b) * F.ln(a / b) for a, b in pairs), F.lit(0.0)))
     return wide.where(F.col(period) > baseline).join(before, "column_name", "left").select(period, "column_name", "rows", "missing_rows", psi.alias("psi"))
+
+
+def compare_classes(df: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Each column's finite values described for genuine (label 0) and fraud (label 1) rows, and how far the two differ.
+
+    Returns ``column_name``; for either class ``rows``, ``mean``, ``stddev``
+    (of a sample) and ``median`` (the lower one); and ``separation``, the
+    largest gap between the two classes' shares of values up to any point (the
+    Kolmogorov-Smirnov distance), null when a class has no values.
+    """
+    entries = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    values = df.select(label, entries.alias("e")).select(label, "e.*").where(F.abs("value") < F.lit(float("inf")))  # false for NaN, the largest value
+    facts = [F.count("value").alias("rows"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev")]
+    medians = lower_quantiles(values, "value", [0.5], ["column_name", label]).select("column_name", label, F.col("value").alias("median"))
+    per_class = values.groupBy("column_name", label).agg(*facts).join(medians, ["column_name", label])
+    names = [(side, y, c) for side, y in (("genuine", 0), ("fraud", 1)) for c in ("rows", "mean", "stddev", "median")]
+    wide = per_class.groupBy("column_name").agg(*[F.max(F.when(F.col(label) == y, F.col(c))).alias(f"{side}_{c}") for side, y, c in names])
+    gaps = roc_curve(values, ["column_name"], label, "value").groupBy("column_name").agg(F.max(F.abs(F.col("tpr") - F.col("fpr"))).alias("separation"))
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(wide, "column_name", "left").join(gaps, "column_name", "left").na.fill(0, ["genuine_rows", "fraud_rows"])

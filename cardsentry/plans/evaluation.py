@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import count_where, ratio
 from cardsentry.operators import metrics as m
+from cardsentry.operators.calibration import calibrate
 from cardsentry.operators.quality import valid_amount
 from cardsentry.plans.tables import scores, transactions
 from cardsentry.schema import AMOUNT, FOLD, KEY, LABEL, MODEL, PREDICTION, PROB_ONE
@@ -379,3 +380,9 @@ def fraud_value_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         count_where(F.col("value").isNull()).alias("unpriced_rows"),
         total(1, 1.0).alias("caught_amount"), total(1, 0.0).alias("missed_amount"), total(0, 1.0).alias("flagged_genuine_amount"))
     return sums.withColumn("caught_share", ratio(F.col("caught_amount"), F.col("caught_amount") + F.col("missed_amount")))
+
+
+def calibrate_fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real fraud probabilities of the holdout: class weights inflate the scores, and the cross-validation rows show by how much."""
+    asked = holdout_scores(spark, data_dir).select(KEY, MODEL, PROB_ONE)
+    return calibrate(cv_scores(spark, data_dir), asked)

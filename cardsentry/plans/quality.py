@@ -15,7 +15,7 @@ from cardsentry.operators.prevalence import daily_prevalence as prevalence_by_da
 from cardsentry.operators.silver import silver_rows
 from cardsentry.operators.weights import balanced_weights, class_balance as balance
 from cardsentry.plans.tables import transactions
-from cardsentry.schema import AMOUNT, BUSINESS_COLUMNS, FEATURES, KEY, LABEL, RAW_COLUMNS
+from cardsentry.schema import AMOUNT, BUSINESS_COLUMNS, FEATURES, KEY, LABEL, LINEAGE, MERCHANT, RAW_COLUMNS
 from cardsentry.session import materialize
 
 _BUSINESS = ", ".join(f'"{c}"' for c in BUSINESS_COLUMNS)
@@ -141,9 +141,10 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.quality_summary(transactions(spark, data_dir))
 
 
-QUALITY_BY_SOURCE_FILE_SQL = """
-WITH d AS (SELECT *, count(*) AS copies FROM card_txns GROUP BY ALL)
-SELECT src_file,
+def _quality_by_sql(group: str, columns: str) -> str:
+    return f"""
+WITH d AS (SELECT {columns}, count(*) AS copies FROM card_txns GROUP BY ALL)
+SELECT {group},
        sum(copies) AS input_rows,
        count(*) FILTER (WHERE "Amount" >= 0 AND "Class" IN (0, 1)) AS kept_rows,
        sum(copies) - count(*) AS duplicate_rows,
@@ -152,15 +153,28 @@ SELECT src_file,
        coalesce(sum(copies) FILTER (WHERE "Amount" IS NULL), 0) AS null_amount,
        coalesce(sum(copies) FILTER (WHERE "Class" IS NULL), 0) AS null_class,
        100.0 * (sum(copies) - count(*) FILTER (WHERE "Amount" >= 0 AND "Class" IN (0, 1))) / sum(copies) AS pct_removed
-FROM d GROUP BY src_file
+FROM d GROUP BY {group}
 """
 
 
+QUALITY_BY_SOURCE_FILE_SQL = _quality_by_sql(LINEAGE, "*")
+QUALITY_BY_MERCHANT_SQL = _quality_by_sql(MERCHANT, _BUSINESS)
+
+
 def quality_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counters per export file, each file judged on its own rows."""
     return q.quality_by_group(transactions(spark, data_dir))
 
 
+def merchant_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counters per merchant account, over all files: a row sent again in a later file is a repeat.
+
+    Repeats are counted per distinct row first, so an account that holds much
+    of the table is spread over all tasks.
+    """
+    return q.quality_by_group(transactions(spark, data_dir).drop(LINEAGE), MERCHANT)
+
+
 _ASSEMBLED = " AND ".join(f'"{c}" IS NOT NULL AND NOT isnan("{c}")' for c in FEATURES)
 
 STAGE_ROW_COUNTS_SQL = f"""

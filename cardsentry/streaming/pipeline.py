@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.operators.assembly import FeatureBuilder, feature_ready, to_ml_vector
+from cardsentry.operators.assembly import FeatureBuilder, feature_ready, skip_report, to_ml_vector
 from cardsentry.operators.models import score
 from cardsentry.operators.prevalence import event_day
 from cardsentry.operators.quality import quality_by_group, quality_summary
 from cardsentry.plans.layers import merge_into_silver
-from cardsentry.schema import INGESTED_AT, KEY, LABEL, LINEAGE, RAW_COLUMNS, SILVER_AT
+from cardsentry.schema import FEATURES, INGESTED_AT, KEY, LABEL, LINEAGE, RAW_COLUMNS, SILVER_AT
 from cardsentry.sources.tables import BatchTable
 
 
@@ -60,7 +60,8 @@ class SilverStream:
 
     Stored tables (all below ``base``): ``silver`` (batch table keyed by
     micro-batch), ``quality`` (one row of counters per micro-batch),
-    ``daily_counts`` (rows and positives per event day per micro-batch) and
+    ``daily_counts`` (rows and positives per event day per micro-batch),
+    ``skips`` (rows that feature assembly will skip, per micro-batch) and
     ``scores`` (model scores of the rows each micro-batch inserted).
     """
 
@@ -70,6 +71,7 @@ class SilverStream:
         self.silver = BatchTable(spark, f"{self.base}/silver")
         self.quality = BatchTable(spark, f"{self.base}/quality")
         self.daily = BatchTable(spark, f"{self.base}/daily_counts")
+        self.skips = BatchTable(spark, f"{self.base}/skips")
         self.scores = BatchTable(spark, f"{self.base}/scores")
         self.model = model
         self.builder = builder
@@ -87,6 +89,7 @@ class SilverStream:
                 F.count_if(F.col(LABEL) == F.lit(1)).cast("bigint").alias("positives"),
             )
             self.daily.write(per_day, F.lit(bid))
+            self.skips.write(skip_report(inserted, FEATURES), F.lit(bid))
             if self.model is not None and self.builder is not None:
                 ready = feature_ready(inserted, self.builder.roles.features)
                 scored = score(self.model, to_ml_vector(self.builder.transform(ready)), [KEY, LABEL])
@@ -106,6 +109,10 @@ class SilverStream:
         )
         return per_day.withColumn("fraud_ratio", F.col("positives") / F.col("rows"))
 
+    def assembly_skips(self) -> DataFrame:
+        """Silver rows so far that feature assembly skips, per feature column and overall."""
+        return self.skips.read().groupBy("column_name").agg(F.sum("skipped_rows").cast("bigint").alias("skipped_rows"))
+
     def scored_rows(self) -> DataFrame:
         return self.scores.read().select(KEY, LABEL, "prediction", "prob_one")
 
