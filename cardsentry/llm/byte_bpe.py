@@ -3,7 +3,9 @@
 Pieces of the split pattern are laid out as rows of byte ids, in one matrix
 per length bucket.  Each round looks up every adjacent pair of every row in a
 hash table, merges each row's leftmost pair of least rank, and closes the gap;
-rows without a pair to merge leave the matrix.  The tasks encode each distinct
+rows without a pair to merge leave the matrix.  A very long piece merges many
+places of its pair of least rank in one round, so that a text of one unbroken
+million-letter word takes seconds.  The tasks encode each distinct
 word once and put the texts together from their words.
 """
 
@@ -28,6 +30,8 @@ from cardsentry.session import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Cells of one matrix at most, so a very long piece is alone in its own.
 _CELLS = 1 << 21
+#: Pieces of more bytes merge many places at once, since one merge a round would take the square of their length.
+_LONG = 1024
 _NONE = np.int32(np.iinfo(np.int32).max)
 
 
@@ -99,6 +103,9 @@ class ByteBpe:
     def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
         """Ids of each piece by itself; a piece that is a token as a whole is that token."""
         out: list[list[int]] = [[self._ids[p]] if p in self._ids else [] for p in pieces]
+        for i, p in enumerate(pieces):
+            if len(p) > _LONG and not out[i]:
+                out[i] = self._merge_long(p)
         todo = sorted((len(p), i) for i, p in enumerate(pieces) if p and not out[i])
         at = 0
         while at < len(todo):
@@ -144,6 +151,33 @@ class ByteBpe:
             ranks[inner, place[inner]] = self._table.ranks(ids[inner, place[inner]], ids[inner, place[inner] + 1])
         return out
 
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """Merges one piece, in each round all places of the pair of least rank, from the left.
+
+        A merge may make a pair of still lower rank, which must then come first;
+        the round ends with the first such merge.
+        """
+        ids = self._bytes[np.frombuffer(piece, np.uint8)]
+        ranks = np.append(self._table.ranks(ids[:-1], ids[1:]), _NONE)
+        while (rank := ranks.min()) < _NONE:
+            at = np.flatnonzero(ranks == rank)
+            order = np.arange(len(at))
+            first = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
+            at = at[(order - first) % 2 == 0]  # of places that overlap, every other one
+            around = np.concatenate([[-1], ids, [-1]])
+            left = np.where(np.diff(at, prepend=-9) == 2, rank, around[at])  # the place before may have merged just now
+            merged = np.full(len(at), rank)
+            lower = np.minimum(self._table.ranks(left, merged), self._table.ranks(merged, around[at + 3])) < rank
+            at = at[: lower.argmax() + 1] if lower.any() else at
+            ids[at] = rank
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, ranks = ids[keep], ranks[keep]
+            new = at - np.arange(len(at))
+            new = np.concatenate([new, new[new > 0] - 1])
+            ranks[new] = self._table.ranks(ids[new], np.append(ids, np.int32(-1))[new + 1])
+        return ids.tolist()
+
     def _word_ids(self, words: list[str]) -> list[list[int]]:
         split = [self._split.findall(w[1:] if w[:1] == " " else f" {w}") for w in words]
         distinct = {p: i for i, p in enumerate(dict.fromkeys(p for s in split for p in s))}

@@ -116,8 +116,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, factor: float = 1.
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``distance``.  Rows with
     the query's own id are no candidates.  A query only meets vectors of its
-    own length.  Queries go to every tree in blocks of QUERY_BLOCK; each tree
-    answers with ``k`` rows per query, and these are merged.
+    own length.  Queries are copied to every tree in blocks of QUERY_BLOCK, while
+    each tree moves once, to the task of its shard; it answers with ``k`` rows
+    per query, and these are merged.
     """
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
 
@@ -136,7 +137,10 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, factor: float = 1.
                 held = np.isfinite(best)
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, held.sum(axis=1))), pa.array(found[held]), pa.array(best[held])], names=["query_id", "id", "distance"])
 
-    pairs = index.join(bundles, "dim").select("tree", "queries").repartition(max(blocks, index.sparkSession.sparkContext.defaultParallelism))
+    shards = index.groupBy("dim").agg(F.max("shard").alias("last"))
+    copies = bundles.join(shards, "dim").select("dim", F.explode(F.sequence(F.lit(0), "last")).alias("shard"), "queries")
+    at = 4 * index.sparkSession.sparkContext.defaultParallelism, "dim", "shard"  # small rows, but long work on each
+    pairs = index.repartition(*at).join(copies.repartition(*at).hint("merge"), ["dim", "shard"]).select("tree", "queries")
     answers = pairs.mapInArrow(answer, "query_id long, id long, distance double").dropDuplicates(["query_id", "id", "distance"])
     order = Window.partitionBy("query_id").orderBy("distance", "id")
     return answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")

@@ -1,6 +1,7 @@
 """Tokenizing operators against the tokenizer libraries and exact round trips."""
 
 import hashlib
+import time
 import zlib
 
 import numpy as np
@@ -85,6 +86,18 @@ def test_simple8b_round_trip():
         assert (simple8b.decode(words, first, sizes) == ids).all()
 
 
+def test_long_unbroken_pieces_equal_the_library():
+    rng = np.random.default_rng(3)
+    coder = byte_bpe.byte_bpe(tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(coder.tokens)}, special_tokens={})
+    for letters in ["acgt", "a", "ab", "theandig", "etaoinshrdlu", "的一是不了", "0123456789", "=-", "aAéЖ"]:
+        for size in (1030, 3000, 20_000):
+            text = "".join(rng.choice(list(letters), size))
+            assert coder._merge_long(text.encode()) == library.encode_ordinary(text)
+    text, started = "".join(rng.choice(list("acgt"), 1_000_000)), time.monotonic()
+    assert coder.decode(coder.encode(text)) == text.encode() and time.monotonic() - started < 60
+
+
 def test_byte_bpe_equals_the_library_and_decodes(spark, docs):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     ranks = {t: i for i, t in enumerate(byte_bpe.read_ranks(path))}
