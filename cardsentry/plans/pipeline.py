@@ -8,6 +8,8 @@ are what a later job would read.  Storage goes to a fresh run folder under
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,16 +57,29 @@ def clean_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.silver
 
 
+#: Merges that a backlog of export files takes at most; each merge compares its rows with stored silver.
+BACKLOG_MERGES = 8
+
+
 def merge_batch_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the raw batches into silver one export file at a time, in file order."""
+    """Merges the raw batches into silver in file order.
+
+    A merge takes one export file, or, where more than ``BACKLOG_MERGES`` wait,
+    several neighbouring ones: it keeps a row's copy from the earliest of them,
+    which is what merging them one after the other gives.  So a long backlog of
+    small files costs no Spark jobs of its own for each file.
+    """
     base = run_dir(spark, "silver_merge")
     raw, table = transactions(spark, data_dir), BatchTable(spark, f"{base}/silver")
-    names = {row[0]: f"file-{i:08d}" for i, row in enumerate(raw.select(LINEAGE).distinct().orderBy(LINEAGE).collect())}
-    # Each file's rows get a folder of their own first, so that a merge reads its file and no other.
+    files = [row[0] for row in raw.select(LINEAGE).distinct().orderBy(LINEAGE).collect()]
+    together = max(1, math.ceil(len(files) / BACKLOG_MERGES))
+    names = {file: f"files-{i // together:08d}" for i, file in enumerate(files)}
+    merges = sorted(set(names.values()))
+    # Each merge's rows get a folder of their own first, so that it reads its files and no other.
     numbered = spark.createDataFrame(list(names.items()), f"{LINEAGE} string, batch string")
     batches = BatchTable(spark, f"{base}/raw")
-    batches.write(raw.join(F.broadcast(numbered), LINEAGE).select(*RAW_COLUMNS, "batch"), "batch", list(names.values()))
-    for name in names.values():
+    batches.write(raw.join(F.broadcast(numbered), LINEAGE).select(*RAW_COLUMNS, "batch"), "batch", merges)
+    for name in merges:
         merge_into_silver(batches.read_batch(name).select(*RAW_COLUMNS), table, name)
     return table.read().select(*RAW_COLUMNS, SILVER_AT)
 

@@ -11,7 +11,7 @@ from cardsentry.plans import layers
 from cardsentry.plans import pipeline as pl
 from cardsentry.plans.quality import silver
 from cardsentry.plans.tables import transactions
-from cardsentry.schema import BUSINESS_COLUMNS, RAW_COLUMNS
+from cardsentry.schema import BUSINESS_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from cardsentry.sources.tables import BatchTable, SchemaDriftError, check_schema
 
 
@@ -133,3 +133,15 @@ def test_reading_an_empty_batch_gives_no_rows(spark, small_dir, tmp_path):
     table.write(raw.where("false"), F.lit("b"))
     assert table.read_batch("a").count() == 3
     assert table.read_batch("b").count() == 0
+
+
+def test_a_long_backlog_takes_few_merges(spark, tmp_path):
+    """Sixty made-up files of two rows; every second file sends a row of the file before again."""
+    rows = [(i - i % 2 * j, 60.0 * (i - i % 2 * j), 1.5, 0, f"export_{i:03d}.csv") for i in range(60) for j in (0, 1)]
+    found = spark.createDataFrame(rows, "txn_id long, Time double, Amount double, Class int, src_file string")
+    raw = found.select(*[F.col(f.name) if f.name in found.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
+    raw.write.parquet(str(tmp_path / "card_txns.parquet"))
+    merged = pl.merge_batch_into_silver(spark, str(tmp_path))
+    folders = {name.split("load_batch=")[1].split("/")[0] for name in merged.inputFiles()}
+    assert 1 < len(folders) <= pl.BACKLOG_MERGES
+    assert sorted((r.txn_id, r.src_file) for r in merged.collect()) == [(i, f"export_{i:03d}.csv") for i in range(60)]
