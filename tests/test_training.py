@@ -67,6 +67,15 @@ def test_missing_class_is_a_clear_error(spark):
         mdl.fit(to_ml_vector(df), s)
 
 
+def test_a_forest_keeps_each_rows_place_and_grows_the_same_trees(spark):
+    rows = spark.range(400).selectExpr("cast(id % 7 = 0 or id % 50 = 1 as int) Class", "array(cast(id % 7 as double), cast(id * 37 % 101 as double)) features")
+    rows = to_ml_vector(rows).withColumn("weight", F.lit(1.0)).coalesce(1).cache()
+    forest = mdl.estimator(mdl.ModelSettings(1, "forest", n_estimators=5), weight_col="weight")
+    assert forest.getCacheNodeIds()
+    walked = forest.copy().setCacheNodeIds(False)
+    assert forest.fit(rows).toDebugString.split("\n")[1:] == walked.fit(rows).toDebugString.split("\n")[1:]
+
+
 def test_saved_model_scores_the_same(spark, mid_dir):
     before = tr.train_weighted_booster(spark, mid_dir)
     after = tr.save_reload_model(spark, mid_dir)
