@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.text_batches import map_text
-from cardsentry.llm.word_ids import tokenizer_file, word_tokenizer
+from cardsentry.llm.word_ids import ENCODED_BYTES, tokenizer_file, word_tokenizer
 from cardsentry.session import table_path
 
 
@@ -54,7 +54,7 @@ def pack(docs: DataFrame, tokenizer: str, max_length: int = 1024, end_id: int =
         yield {"id": batch.column(0).take(pa.array(doc)), "start": start, "length": length, "ids": pieces.cast(pa.binary()), "doc_tokens": n[doc]}
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    pieces = map_text(rows, work, "id long, start long, length long, ids binary, doc_tokens long")
+    pieces = map_text(rows, work, "id long, start long, length long, ids binary, doc_tokens long", ENCODED_BYTES)
     return pieces.withColumnRenamed("id", id_column).withColumn("sequence_id", F.monotonically_increasing_id())
 
 

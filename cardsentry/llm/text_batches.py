@@ -21,8 +21,8 @@ _SHINGLE = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
 _powers: dict[str, np.ndarray] = {}
 
 
-def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict] | None], schema: str) -> DataFrame:
-    """Applies ``work`` to slices of ``df`` of bounded text size; it yields dicts of result columns.
+def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict] | None], schema: str, size: int = SLICE_BYTES) -> DataFrame:
+    """Applies ``work`` to slices of ``df`` of about ``size`` bytes of text; it yields dicts of result columns.
 
     The last column of ``df`` must be the text.
     """
@@ -30,7 +30,7 @@ def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict] | No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size):
                 for out in work(part):
                     yield pa.RecordBatch.from_arrays([_array(out[n]) for n in names], names=names)
 
@@ -41,12 +41,12 @@ def _array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of whole rows of about SLICE_BYTES of text (a longer text stands alone)."""
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of whole rows of about ``size`` bytes of text (a longer text stands alone)."""
     if not batch.num_rows:
         return
-    size = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
-    part = (np.cumsum(size, dtype=np.int64) - size) // SLICE_BYTES
+    length = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+    part = (np.cumsum(length, dtype=np.int64) - length) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
@@ -54,7 +54,11 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts (with the end); null counts as empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    return column_bytes(pc.fill_null(column, "").cast(pa.large_string()))
+
+
+def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a large string or binary column without nulls, and where each value starts (with the end)."""
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     if not len(offsets) or data is None or offsets[-1] == offsets[0]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm import simple8b
 from cardsentry.llm.text_batches import map_text, slices
-from cardsentry.llm.word_ids import tokenizer_file, word_tokenizer
+from cardsentry.llm.word_ids import ENCODED_BYTES, tokenizer_file, word_tokenizer
 from cardsentry.session import run_dir, table_path
 
 _COLUMNS = {"part": pa.int32(), "start_in_part": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(),
@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in (s for b in batches for s in slices(b)):
+        for batch in (s for b in batches for s in slices(b, ENCODED_BYTES)):
             ids, n = word_tokenizer(tokenizer).encode(batch.column(1))
             ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
             words, first, blocks = simple8b.encode(ids, n)

@@ -12,15 +12,15 @@ import json
 import os
 import re
 from array import array
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cardsentry.llm.text_batches import column_bytes
+
 #: Bytes that a worker may spend on remembered pieces, in each of two generations.
 REMEMBERED_BYTES = 16 << 20
 #: Longer pieces seldom come back and are not remembered.
@@ -29,6 +29,10 @@ REMEMBERED_CHARS = 40
 _ENTRY_BYTES = 200
 #: Pieces handed to a tokenizer as one text.
 JOINED = 64
+#: Texts handed to a tokenizer at once; the library's results take many times the room of their ids.
+GROUPS = 256
+#: Bytes of text to encode at once: each time, the remembered words are searched as a whole.
+ENCODED_BYTES = 8 << 20
 
 
 def _size(value: object) -> int:
@@ -70,12 +74,18 @@ class SpacedWords:
 
     ``compute`` takes pieces: one that starts with a space is the start of a
     text (that space is only its mark); any other has a space before it in the
-    text.  It returns one value per piece, ``nothing`` being that of no text.  Texts are only cut at spaces
+    text.  It returns one value per piece.  Texts are only cut at spaces
     between two visible characters.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], nothing: object):
-        self._nothing, self._memo = nothing, WordMemo(compute)
+    def __init__(self, compute: Callable[[list[str]], Iterable]):
+        self._memo = WordMemo(compute)
+
+    def _values(self, pieces: pa.Array) -> list:
+        return self._memo.look_up(pieces.to_pylist())
+
+    def _joined(self, values: list, more: list) -> list:
+        return values + more
 
     def look_up(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
         """The values of the distinct pieces of ``texts``, each piece's place among them, and each text's first piece.
@@ -97,11 +107,8 @@ class SpacedWords:
         index, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary
         bare = pc.utf8_ltrim(words, " ")  # no piece holds a space but the mark
         whole = pc.and_(pc.equal(pc.utf8_trim_whitespace(bare), bare), pc.greater(pc.binary_length(bare), 0)).to_numpy(zero_copy_only=False)
-        known = np.flatnonzero(whole)
-        values = [self._nothing] * len(words)
-        for i, value in zip(known.tolist(), self._memo.look_up(words.take(pa.array(known)).to_pylist())):
-            values[i] = value
         odd = np.flatnonzero(np.add.reduceat(~whole[index], at[:-1], dtype=np.int64))
+        values, index = self._values(words.filter(pa.array(whole))), (np.cumsum(whole) - 1)[index]  # other pieces stand in odd texts only
         if len(odd):
             parts = [index[a:b] for a, b in zip(at, at[1:])]
             cut = [re.split(r"(?<=\S) (?=\S)", text) for text in texts.take(pa.array(filled[odd])).to_pylist()]
@@ -110,13 +117,49 @@ class SpacedWords:
             places: dict[str, int] = {}
             for i, c in zip(odd.tolist(), cut):
                 parts[i] = np.array([places.setdefault(piece, len(values) + len(places)) for piece in c])
-            values += self._memo.look_up(list(places))
+            values = self._joined(values, self._values(pa.array(list(places), pa.string())))
             index, counts[filled] = np.concatenate(parts), list(map(len, parts))
         else:
             counts[filled] = np.diff(at)
         return values, index, np.concatenate([[0], np.cumsum(counts)])
 
 
+class SpacedIds(SpacedWords):
+    """:class:`SpacedWords` for ids, which it remembers side by side in columns, with their pieces.
+
+    So they take a fraction of the room of :class:`WordMemo` and many more fit,
+    but each look-up goes through all of them: it should be for many texts.
+    When they outgrow ``limit`` bytes, only the pieces of the latest look-up stay.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], limit: int = 3 * REMEMBERED_BYTES):
+        self._compute, self._limit = compute, limit
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    @property
+    def bytes(self) -> int:
+        return self._pieces.nbytes + self._ids.nbytes
+
+    def _values(self, pieces: pa.Array) -> pa.Array:
+        place = pc.index_in(pieces, value_set=self._pieces)
+        new = place.is_null()
+        missing = pieces.filter(new)
+        at = place.fill_null(0).to_numpy().astype(np.int64)
+        at[new.to_numpy(zero_copy_only=False)] = len(self._ids) + np.arange(len(missing))
+        every = pa.concat_arrays([self._ids, self._compute(missing.to_pylist())])
+        values = every.take(pa.array(at))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, missing]), every
+        if self.bytes > self._limit:
+            short = pc.less_equal(pc.utf8_length(pieces), REMEMBERED_CHARS)
+            self._pieces, self._ids = pieces.filter(short), values.filter(short)
+            if self.bytes > self._limit:
+                self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        return values
+
+    def _joined(self, values: pa.Array, more: pa.Array) -> pa.Array:
+        return pa.concat_arrays([values, more])
+
+
 class WordTokenizer:
     """Encodes texts by a tokenizer file of the ``tokenizers`` library, word by word where that is exact."""
 
@@ -127,24 +170,29 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._by_word = _cuts_at_spaces(json.loads(self._tokenizer.to_str()))
-        self._words = SpacedWords(self._encode_words, b"")
+        self._words = SpacedIds(self._encode_words)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         """The ids of each piece; most go to the library many at a time, and are told apart by their places."""
         joined = [w for w in words if w[:1] != " "]
-        groups = [joined[i : i + JOINED] for i in range(0, len(joined), JOINED)]
-        found = []
-        for group, e in zip(groups, self._tokenizer.encode_batch([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
-            ids, places = array("I", e.ids).tobytes(), [start for start, _ in e.offsets]
-            ends = list(accumulate(len(w) + 1 for w in group))
-            cuts = [0, *(4 * bisect_left(places, end) for end in ends)]
-            found += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        starts = iter(self._whole([w[1:] for w in words if w[:1] == " "]))
-        found = iter(found)
-        return [next(starts if w[:1] == " " else found) for w in words]
+        groups = [f" {' '.join(joined[i : i + JOINED])}" for i in range(0, len(joined), JOINED)]
+        ids, places, counts = array("I"), array("q"), []
+        for i in range(0, len(groups), GROUPS):
+            for e in self._tokenizer.encode_batch(groups[i : i + GROUPS], add_special_tokens=False):
+                ids.extend(e.ids)
+                places.extend([start for start, _ in e.offsets])
+                counts.append(len(e))
+        before = np.cumsum([0, *map(len, groups)])[:-1]
+        ends = np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)) + 1)
+        cuts = np.searchsorted(np.frombuffer(places, np.int64) + np.repeat(before, counts), ends)
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(joined), [None, pa.py_buffer(4 * np.append(0, cuts)), pa.py_buffer(ids.tobytes())])
+        starts = pa.array(self._whole([w[1:] for w in words if w[:1] == " "]), pa.large_binary())
+        first = np.array([w[:1] == " " for w in words], bool)
+        place = np.where(first, len(joined) + np.cumsum(first), np.cumsum(~first)) - 1
+        return pa.concat_arrays([found, starts]).take(pa.array(place))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row as unsigned 32-bit integers, and each text's number of ids; null counts as empty."""
@@ -155,14 +203,11 @@ class WordTokenizer:
         return gather(values, index, at)
 
 
-def gather(values: list[bytes], index: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def gather(values: list[bytes] | pa.Array, index: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Puts together the ids of each piece of ``look_up``; returns them with each text's number of ids."""
-    size = np.fromiter(map(len, values), np.int64, len(values)) // 4
-    start, length = (np.cumsum(size) - size)[index], size[index]
-    ends = np.concatenate([[0], np.cumsum(length)])
-    place = np.repeat(start - ends[:-1], length)
-    place += np.arange(len(place))
-    return np.frombuffer(b"".join(values), np.uint32)[place], np.diff(ends[at])
+    pieces = pa.array(values, pa.large_binary()).take(pa.array(index))
+    data, ends = column_bytes(pieces)
+    return data.view(np.uint32), np.diff(ends[at]) // 4
 
 
 def _cuts_at_spaces(config: dict) -> bool:
@@ -178,7 +223,7 @@ def _cuts_at_spaces(config: dict) -> bool:
 
 @lru_cache(maxsize=4)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per file and worker, with its memory of words, shared by the worker's tasks."""
+    """One tokenizer per file and worker, shared by the worker's tasks."""
     return WordTokenizer(path)
 
 

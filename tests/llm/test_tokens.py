@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from cardsentry.llm import byte_bpe, packing, simple8b, token_files, unigram_counts
-from cardsentry.llm.word_ids import WordMemo, tokenizer_file, word_tokenizer
+from cardsentry.llm.word_ids import SpacedIds, WordMemo, tokenizer_file, word_tokenizer
 
 # texts made up for the tests
 TEXTS = ["", None, " ", "plain words here", "  two  spaces ", "\n lines\n\nof text \t", "it's I'll 'd", "nul \x00 b", " lead",
@@ -47,6 +47,20 @@ def test_memory_of_pieces_is_bounded():
     assert asked.count("often") == 1
 
 
+def test_ids_of_many_words_are_remembered_within_a_bound():
+    asked = []
+    words = SpacedIds(lambda pieces: pa.array([asked.append(p) or p.encode() for p in pieces], pa.large_binary()), limit=200_000)
+    texts = [f"often {' '.join(f'word{i}' for i in range(k, k + 500))}" for k in range(0, 4000, 500)]
+    for text in [*texts, *texts]:  # 4,000 words take less than the limit
+        values, index, _ = words.look_up(pa.array([text]))
+        assert b"".join(values.take(pa.array(index)).to_pylist()) == f" {text}".replace(" ", "").join([" ", ""]).encode()
+        assert words.bytes <= 200_000
+    assert len(asked) == 4001
+    for i in range(40):
+        words.look_up(pa.array([f"{'世界' * 5000}{i}"]))  # a long text without spaces is one piece
+        assert words.bytes <= 200_000
+
+
 def test_packing_covers_every_token_once(spark, docs):
     pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), 64).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
