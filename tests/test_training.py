@@ -156,3 +156,9 @@ def test_command_line_exits_non_zero_on_a_failing_stage(spark, tmp_path, capsys)
 
     assert main([str(tmp_path / "missing")]) == 1
     assert "ingest" in capsys.readouterr().err
+
+
+def test_larger_training_sets_are_fitted_by_several_tasks(spark):
+    rows = spark.range(40)
+    assert mdl.fixed_layout(rows, 30_000).rdd.getNumPartitions() == 1
+    assert mdl.fixed_layout(rows, 240_000).rdd.getNumPartitions() == 5
