@@ -15,6 +15,8 @@ BLOCK = 1024
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1], np.int64)
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 64], np.int64)
 _ESCAPE = 14
+#: Blocks coded at once, few enough for their arrays to stay in the processor's cache.
+_AT_ONCE = 512
 _SMALL = 1 << 16
 _LIMITS = np.array([1 << int(w) for w in WIDTHS[:-1]], np.uint64)
 
@@ -36,47 +38,61 @@ def encode(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """
     blocks = -(-lengths // BLOCK)
     total = int(blocks.sum())
-    within = np.arange(total) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    size = np.minimum(np.repeat(lengths, blocks) - within * BLOCK, BLOCK)
     if not total:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), blocks
-    width = BLOCK + int(COUNTS[0])  # room for a last word that is not full
-    grid = np.zeros((total, width), np.uint64)
-    grid[np.arange(width) < size[:, None]] = ids
-    need = np.zeros((total, BLOCK), np.int8)
-    need[np.arange(BLOCK) < size[:, None]] = _needed(ids)
-    best = np.full((total, BLOCK), _ESCAPE, np.int8)
-    for choice in range(_ESCAPE - 1, -1, -1):  # a later, denser choice replaces an earlier one where it fits
-        if COUNTS[choice] == 1:
-            best[need <= choice] = choice
-            continue
-        fits = np.pad(need <= choice, ((0, 0), (0, int(COUNTS[choice]))), constant_values=True)
-        run, held = fits, 1  # run: this many ids from here on fit; doubled until it spans the word
+    within = np.arange(total) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    size = np.minimum(np.repeat(lengths, blocks) - within * BLOCK, BLOCK)
+    parts = [_encode_blocks(ids[a:b], size[i : i + _AT_ONCE]) for i, a, b in _runs(size)]
+    before = np.cumsum([0, *(len(words) for words, _ in parts)])
+    return np.concatenate([w for w, _ in parts]), np.concatenate([f + b for (_, f), b in zip(parts, before)]), blocks
+
+
+def _runs(size: np.ndarray) -> list[tuple[int, int, int]]:
+    """The first block of each run of ``_AT_ONCE`` blocks, and where the run's ids start and end."""
+    starts = np.arange(0, len(size), _AT_ONCE)
+    ends = np.cumsum(np.add.reduceat(size, starts))
+    return list(zip(starts.tolist(), [0, *ends[:-1].tolist()], ends.tolist()))
+
+
+def _encode_blocks(ids: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of blocks of ``size`` ids each, and each block's first word."""
+    gap = int(COUNTS[0])  # room after each block for a last word that is not full
+    start = np.cumsum(size + gap) - size - gap
+    place = np.arange(len(ids)) + gap * np.repeat(np.arange(len(size)), size)
+    flat = np.zeros(len(ids) + gap * len(size), np.uint64)
+    flat[place] = ids
+    need = np.zeros(len(flat) + gap, np.int8)
+    need[place] = _needed(ids)
+    best = np.full(len(flat), _ESCAPE, np.int8)
+    most, held = need, 1  # most: the largest need of this many ids from here on
+    for choice in range(_ESCAPE - 1, -1, -1):  # where a choice fits, all less dense ones do
         while held < COUNTS[choice]:
             step = min(held, int(COUNTS[choice]) - held)
-            run = run[:, :-step] & run[:, step:]
+            most = np.maximum(most[:-step], most[step:])
             held += step
-        best[run[:, :BLOCK]] = choice
-    first = np.zeros((total, BLOCK), bool)
-    at, live = np.zeros(total, np.int64), np.arange(total)
-    while len(live):  # all blocks move on by one word at a time
-        first[live, at[live]] = True
-        at[live] += COUNTS[best[live, at[live]]]
-        live = live[at[live] < size[live]]
-    row, column = np.nonzero(first)
-    choice = best[row, column].astype(np.int64)
-    slot = np.cumsum(1 + (choice == _ESCAPE)) - 1 - (choice == _ESCAPE)
-    words = np.zeros(int(slot[-1]) + 1 + int(choice[-1] == _ESCAPE), np.uint64)
-    flat, start = grid.ravel(), row * width + column
-    for c in np.unique(choice):
+        best -= most[: len(flat)] <= choice
+    first = np.zeros(len(flat), bool)
+    jump, at, end = COUNTS[best], start, start + size
+    while len(at):  # all blocks move on by one word at a time
+        first[at] = True
+        at = at + jump[at]
+        live = at < end
+        at, end = at[live], end[live]
+    begin = np.flatnonzero(first)
+    choice = best[begin]
+    escape = choice == _ESCAPE
+    slot = np.cumsum(1 + escape) - 1 - escape
+    words = np.zeros(len(begin) + int(escape.sum()), np.uint64)
+    for c in np.flatnonzero(np.bincount(choice)):
         pick = np.flatnonzero(choice == c)
+        at = begin[pick]
         if c == _ESCAPE:
-            words[slot[pick] + 1] = flat[start[pick]]
+            words[slot[pick] + 1] = flat[at]
         word = np.full(len(pick), np.uint64(c + 1) << np.uint64(60))
         for i in range(COUNTS[c] if c != _ESCAPE else 0):
-            word |= flat[start[pick] + i] << np.uint64(i * WIDTHS[c])
+            word |= flat[i:][at] << np.uint64(i * WIDTHS[c])
         words[slot[pick]] = word
-    return words, slot[np.searchsorted(row, np.arange(total))], blocks
+    return words, slot[np.searchsorted(begin, start)]
 
 
 def decode(words: np.ndarray, first_words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
