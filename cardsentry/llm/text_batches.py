@@ -42,7 +42,11 @@ def _array(values) -> pa.Array:
 
 
 def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of whole rows of about ``size`` bytes of text (a longer text stands alone)."""
+    """Cuts a batch into runs of whole rows of about ``size`` bytes of text (a longer text stands alone).
+
+    After the last run the memory that Arrow keeps for later goes back to the
+    system: workers live on after their tasks, side by side with others.
+    """
     if not batch.num_rows:
         return
     length = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
@@ -50,6 +54,7 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.Record
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,17 +2,20 @@
 
 import hashlib
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from cardsentry.llm import byte_bpe, packing, simple8b, token_files, unigram_counts
-from cardsentry.llm.word_ids import SpacedIds, WordMemo, tokenizer_file, word_tokenizer
+from cardsentry.llm.text_batches import slices
+from cardsentry.llm.word_ids import ENCODED_BYTES, SpacedIds, WordMemo, tokenizer_file, word_tokenizer
 
 # texts made up for the tests
 TEXTS = ["", None, " ", "plain words here", "  two  spaces ", "\n lines\n\nof text \t", "it's I'll 'd", "nul \x00 b", " lead",
@@ -61,6 +64,22 @@ def test_ids_of_many_words_are_remembered_within_a_bound():
         assert words.bytes <= 200_000
 
 
+def _held_mb():
+    """Memory of this process that is not mapped from files."""
+    with open("/proc/self/smaps_rollup") as f:
+        return sum(int(line.split()[1]) for line in f if line.startswith("Pss_Anon")) >> 10
+
+
+def test_memory_goes_back_after_a_batch():
+    words = np.random.default_rng(4).integers(0, 1 << 18, (4000, 700))
+    batch = pa.record_batch({"text": [" ".join(map(hex, row)) for row in words]})
+    tokenizer = word_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    before = _held_mb()
+    for part in slices(batch, ENCODED_BYTES):
+        tokenizer.encode(part.column(0))
+    assert _held_mb() - before < 50
+
+
 def test_packing_covers_every_token_once(spark, docs):
     pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), 64).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
@@ -100,6 +119,13 @@ def test_simple8b_round_trip():
         assert (simple8b.decode(words, first, sizes) == ids).all()
 
 
+def test_simple8b_takes_little_room_for_short_sequences():
+    tracemalloc.start()
+    simple8b.encode(np.arange(100_000, dtype=np.uint32), np.full(20_000, 5))
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+
+
 def test_long_unbroken_pieces_equal_the_library():
     rng = np.random.default_rng(3)
     coder = byte_bpe.byte_bpe(tokenizer_file("byte_bpe_50k.tiktoken"))
